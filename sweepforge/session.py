@@ -101,6 +101,54 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` on its file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs with Arrow stages (scoring large models, training) run package code
+    on executors.  When the package is not installed there, a zip of it is
+    written once per application to the shared work folder and added with
+    ``addPyFile``.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _dirs, files in os.walk(pkg_dir):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, base))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    path = work_path(spark, "pyfiles", app, f"sweepforge-{digest}.zip")
+    write_bytes(spark, path, data)
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return os.path.join(root, f"{name}.parquet")
