@@ -57,7 +57,7 @@ def convergence_epoch(h) -> Column:
             .otherwise(conv)).cast("int")
 
 
-def stop_replay(val, train, patience, min_delta, guard) -> Column:
+def stop_replay(val, train, patience, min_delta, guard, epochs=None) -> Column:
     """Replay early stopping over a validation (and training) loss history.
 
     Walks epochs in order with ``best = +inf``.  Epoch ``e`` improves when
@@ -67,6 +67,10 @@ def stop_replay(val, train, patience, min_delta, guard) -> Column:
     still improves.  The walk stops at the first ``e > guard`` with
     ``wait >= patience``.
 
+    Epoch numbers are the 1-based positions, or the values of ``epochs``
+    (an array aligned with ``val``) when given, so logged curves with gaps
+    keep their own epoch labels.
+
     Returns a struct ``(stop_epoch, best_epoch, best_val, streak, improved)``
     where ``stop_epoch`` is NULL when the run never stops.
     """
@@ -81,10 +85,15 @@ def stop_replay(val, train, patience, min_delta, guard) -> Column:
         F.lit(0).alias("wait"), F.lit(0).alias("streak"), inf.alias("best_train"),
         F.lit(None).cast("int").alias("stop"))
     train_arr = F.coalesce(train, F.array_repeat(F.lit(None).cast("double"), F.size(val)))
-    pairs = F.arrays_zip(val.alias("v"), train_arr.alias("t"))
+    if epochs is None:
+        labels = F.when(F.size(val) > 0, F.sequence(F.lit(1), F.size(val))).otherwise(
+            F.array().cast("array<int>"))
+    else:
+        labels = col_(epochs)
+    pairs = F.arrays_zip(val.alias("v"), train_arr.alias("t"), labels.alias("ep"))
 
     def step(acc, p):
-        e = acc["e"] + 1
+        e = p["ep"]
         v = p["v"]
         t = p["t"]
         stopped = acc["stop"].isNotNull()
