@@ -65,6 +65,7 @@ def forward(x: np.ndarray, weights: list[np.ndarray], acts: list[str]):
     return zs, outs
 
 
+@np.errstate(all="ignore")
 def predict(x: np.ndarray, weights: list[np.ndarray], acts: list[str]) -> np.ndarray:
     out = x
     for w, a in zip(weights, acts):
@@ -72,6 +73,7 @@ def predict(x: np.ndarray, weights: list[np.ndarray], acts: list[str]) -> np.nda
     return out
 
 
+@np.errstate(all="ignore")
 def loss_terms(loss: str, y: np.ndarray, p: np.ndarray) -> np.ndarray:
     """Per-row loss: BCE on clipped probabilities, or squared error."""
     if loss == "bce":
@@ -88,6 +90,7 @@ def loss_gradient(loss: str, y: np.ndarray, p: np.ndarray, n: float) -> np.ndarr
     return 2.0 * (p - y) / n
 
 
+@np.errstate(all="ignore")
 def gradients(x, y, weights, acts, loss, n):
     """Gradient of the mean loss over ``n`` rows, contributed by rows ``x``.
 
@@ -115,6 +118,7 @@ def new_state(optimizer: str, weights: list[np.ndarray]) -> dict:
     return {}
 
 
+@np.errstate(all="ignore")
 def update(optimizer: str, weights, grads, state: dict, lr: float) -> None:
     """Apply one update of ``optimizer`` in place (all gradients taken first)."""
     if optimizer == "sgd":
