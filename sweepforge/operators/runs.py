@@ -137,7 +137,8 @@ def filter_problem(runs: DataFrame, problem: str | None) -> DataFrame:
 
 
 def runs_for_problem(runs: DataFrame, problem: str | None) -> DataFrame:
-    cur = canonicalize(current_records(filter_problem(runs, problem)))
+    """Current runs (reduced first, then filtered) of one problem, or all runs."""
+    cur = filter_problem(canonicalize(current_records(runs)), problem)
     return cur.select("run_id", "problem_name", "architecture", "optimizer",
                       "learning_rate", "batch", "test_metric")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from sweepforge.plans.catalog import JOBS
@@ -12,9 +14,19 @@ from .compare import assert_same_rows, duck
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, sf01, name):
-    df = JOBS[name](spark, sf01)
+    _check(spark, sf01, name)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_sql_on_odd_rows(spark, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    _check(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), name)
+
+
+def _check(spark, root, name):
+    df = JOBS[name](spark, root)
     rows = df.collect()
-    con = duck(sf01)
+    con = duck(root)
     res = con.execute(ORACLES[name])
     cols = [d[0] for d in res.description]
     expected = res.fetchall()
