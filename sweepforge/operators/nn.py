@@ -5,6 +5,8 @@ call on each Arrow batch: forward pass, loss, back-propagation and the three
 update rules.  Row distribution, shuffling, batching across partitions,
 aggregation of gradients and weight averaging are Spark's job
 (:mod:`sweepforge.operators.training`).
+Callers run these inside ``np.errstate(all="ignore")``: diverging runs
+overflow to infinities and NaN, which is a legitimate training outcome.
 """
 
 from __future__ import annotations
@@ -65,7 +67,6 @@ def forward(x: np.ndarray, weights: list[np.ndarray], acts: list[str]):
     return zs, outs
 
 
-@np.errstate(all="ignore")
 def predict(x: np.ndarray, weights: list[np.ndarray], acts: list[str]) -> np.ndarray:
     out = x
     for w, a in zip(weights, acts):
@@ -73,7 +74,6 @@ def predict(x: np.ndarray, weights: list[np.ndarray], acts: list[str]) -> np.nda
     return out
 
 
-@np.errstate(all="ignore")
 def loss_terms(loss: str, y: np.ndarray, p: np.ndarray) -> np.ndarray:
     """Per-row loss: BCE on clipped probabilities, or squared error."""
     if loss == "bce":
@@ -90,7 +90,6 @@ def loss_gradient(loss: str, y: np.ndarray, p: np.ndarray, n: float) -> np.ndarr
     return 2.0 * (p - y) / n
 
 
-@np.errstate(all="ignore")
 def gradients(x, y, weights, acts, loss, n):
     """Gradient of the mean loss over ``n`` rows, contributed by rows ``x``.
 
@@ -118,7 +117,6 @@ def new_state(optimizer: str, weights: list[np.ndarray]) -> dict:
     return {}
 
 
-@np.errstate(all="ignore")
 def update(optimizer: str, weights, grads, state: dict, lr: float) -> None:
     """Apply one update of ``optimizer`` in place (all gradients taken first)."""
     if optimizer == "sgd":
@@ -176,3 +174,89 @@ def unflatten(vec: np.ndarray, shapes: list[tuple], optimizer: str):
     if optimizer == "adabelief":
         state["t"] = int(round(t))
     return weights, state
+
+
+# ------------------------------------------------ stacked runs (same shape)
+#
+# Runs that share layer sizes, activations, loss, update rule and batch size
+# see the same rows in the same order, so their weights can be stacked along
+# a leading run axis and stepped together with batched matrix products.
+
+
+def stacked_gradients(x, y, weights, acts, loss, n):
+    """Gradients for stacked weights ``(R, in, out)`` on shared rows ``x``.
+
+    Returns ``(grads, loss_sums)`` with one loss sum per stacked run.
+    """
+    zs, outs = [], [x]
+    for w, a in zip(weights, acts):
+        z = outs[-1] @ w
+        zs.append(z)
+        outs.append(activate(a, z))
+    p = outs[-1]
+    g = loss_gradient(loss, y, p, n)
+    grads = [None] * len(weights)
+    for k in range(len(weights) - 1, -1, -1):
+        g = activate_backward(acts[k], zs[k], outs[k + 1], g)
+        inp = outs[k]
+        grads[k] = (inp.T @ g) if inp.ndim == 2 else np.swapaxes(inp, 1, 2) @ g
+        g = g @ np.swapaxes(weights[k], 1, 2)
+    sums = np.sum(loss_terms(loss, y, p), axis=(1, 2))
+    return grads, sums
+
+
+def stacked_predict(x, weights, acts):
+    out = x
+    for w, a in zip(weights, acts):
+        out = activate(a, out @ w)
+    return out
+
+
+def stacked_update(optimizer: str, weights, grads, state: dict, lr: np.ndarray) -> None:
+    """In-place update of stacked weights; ``lr`` and ``state['t']`` are per run."""
+    lr = lr.reshape(-1, 1, 1)
+    if optimizer == "sgd":
+        for w, g in zip(weights, grads):
+            w -= lr * g
+    elif optimizer == "momentum":
+        for k, (w, g) in enumerate(zip(weights, grads)):
+            v = MOMENTUM_BETA * state["v"][k] + (1.0 - MOMENTUM_BETA) * g
+            state["v"][k] = v
+            w -= lr * v
+    elif optimizer == "adabelief":
+        state["t"] = state["t"] + 1
+        t = state["t"].reshape(-1, 1, 1)
+        for k, (w, g) in enumerate(zip(weights, grads)):
+            m = ADABELIEF_BETA1 * state["m"][k] + (1.0 - ADABELIEF_BETA1) * g
+            s = ADABELIEF_BETA2 * state["s"][k] + (1.0 - ADABELIEF_BETA2) * (g - m) ** 2
+            state["m"][k], state["s"][k] = m, s
+            m_hat = m / (1.0 - ADABELIEF_BETA1 ** t)
+            s_hat = s / (1.0 - ADABELIEF_BETA2 ** t)
+            w -= lr * m_hat / (np.sqrt(s_hat) + ADABELIEF_EPS)
+    else:
+        raise ValueError(f"unknown optimizer {optimizer!r}")
+
+
+def stack(items: list, optimizer: str):
+    """Stack per-run ``(weights, state)`` pairs along a new leading axis."""
+    weights = [np.stack([it[0][k] for it in items]) for k in range(len(items[0][0]))]
+    state = {}
+    for key in ("v", "m", "s"):
+        if key in items[0][1]:
+            state[key] = [np.stack([it[1][key][k] for it in items])
+                          for k in range(len(items[0][0]))]
+    if optimizer == "adabelief":
+        state["t"] = np.array([float(it[1]["t"]) for it in items])
+    return weights, state
+
+
+def unstack(weights, state, i: int, optimizer: str):
+    """The ``i``-th run's ``(weights, state)`` from stacked arrays."""
+    ws = [w[i].copy() for w in weights]
+    st = {}
+    for key in ("v", "m", "s"):
+        if key in state:
+            st[key] = [a[i].copy() for a in state[key]]
+    if optimizer == "adabelief":
+        st["t"] = int(round(float(state["t"][i])))
+    return ws, st

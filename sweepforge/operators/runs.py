@@ -24,16 +24,29 @@ LEARNING_RATE_ORDER = [0.1, 0.001]
 
 # ---------------------------------------------------------------- reduction
 
-def current_records(runs: DataFrame) -> DataFrame:
+HISTORIES = ["train_loss_history", "val_loss_history", "val_metric_history"]
+GRID_TAGS = ["config_id", "problem_name", "architecture", "optimizer", "learning_rate", "batch"]
+
+
+def current_records(runs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One record per ``run_id``: the latest ``finished_at`` wins.
 
     Ties go to the larger ``test_metric`` (NULL counts as smallest); exact
     copies count once.  Implemented as a ``max_by`` hash aggregate, which
     combines map-side, instead of a window that would sort every record of a
-    run in one task.  A hash of the whole record breaks any remaining tie so
+    run in one task.  A hash of the kept columns breaks any remaining tie so
     the result never depends on input order.
+
+    ``keep`` names the columns the caller needs; only those (plus the key
+    and the ordering columns) are read, so jobs that do not need the
+    per-epoch histories never scan them.
     """
-    cols = runs.columns
+    if keep is None:
+        cols = runs.columns
+    else:
+        want = ["run_id", "finished_at", "test_metric", *keep]
+        cols = [c for c in runs.columns if c in set(want)]
+    runs = runs.select(*cols)
     order = F.struct(F.col("finished_at"), F.col("test_metric"),
                      F.xxhash64(*[F.col(c) for c in cols]))
     return (runs.groupBy("run_id")
@@ -64,7 +77,8 @@ def load_runs(runs: DataFrame, configs: DataFrame) -> DataFrame:
     ``history_ok`` holds when all three histories are present and each has
     exactly ``epochs_ran`` elements (non-finite values are fine).
     """
-    cur = canonicalize(current_records(runs))
+    cur = canonicalize(current_records(runs, [*GRID_TAGS, "epochs_ran", "test_loss",
+                                              *HISTORIES]))
     n = F.col("epochs_ran")
     ok = F.coalesce(
         F.col("train_loss_history").isNotNull() & F.col("val_loss_history").isNotNull()
@@ -110,24 +124,27 @@ def with_norm_loss(runs: DataFrame, problem_col: str = "problem_name") -> DataFr
 
 def analysed_runs(runs: DataFrame) -> DataFrame:
     """Current canonical runs with curve metrics and normalised loss."""
-    return with_norm_loss(with_curve_metrics(canonicalize(current_records(runs))))
+    return with_norm_loss(with_curve_metrics(canonicalize(current_records(
+        runs, [*GRID_TAGS, "train_loss_history", "val_loss_history"]))))
 
 
 def derived_metrics(runs: DataFrame) -> DataFrame:
     """Per-run derived metrics table."""
-    d = with_curve_metrics(current_records(runs))
+    d = with_curve_metrics(current_records(
+        runs, ["best_val_loss", "train_loss_history", "val_loss_history"]))
     return d.select("run_id", "min_val_loss", "best_val_loss", "final_train_loss",
                     "final_val_loss", F.col("history_epochs").alias("epochs_ran"),
                     "tolerance", "convergence")
 
 
 def convergence_table(runs: DataFrame) -> DataFrame:
-    return current_records(runs).select(
+    return current_records(runs, ["train_loss_history"]).select(
         "run_id", convergence_epoch("train_loss_history").alias("convergence_epoch"))
 
 
 def normalized_loss_table(runs: DataFrame) -> DataFrame:
-    d = with_norm_loss(with_curve_metrics(current_records(runs)))
+    d = with_norm_loss(with_curve_metrics(current_records(
+        runs, ["problem_name", "train_loss_history", "val_loss_history"])))
     return d.select("run_id", "problem_name", "min_val_loss", "norm_loss")
 
 
@@ -138,7 +155,7 @@ def filter_problem(runs: DataFrame, problem: str | None) -> DataFrame:
 
 def runs_for_problem(runs: DataFrame, problem: str | None) -> DataFrame:
     """Current runs (reduced first, then filtered) of one problem, or all runs."""
-    cur = filter_problem(canonicalize(current_records(runs)), problem)
+    cur = filter_problem(canonicalize(current_records(runs, GRID_TAGS)), problem)
     return cur.select("run_id", "problem_name", "architecture", "optimizer",
                       "learning_rate", "batch", "test_metric")
 
@@ -281,7 +298,8 @@ def matched_comparison(runs: DataFrame, factor: str, values: list | None = None,
     """
     values = list(values or MATCH_VALUES[factor])
     group_cols = MATCH_GROUPS[factor]
-    cur = with_curve_metrics(canonicalize(current_records(runs)))
+    cur = with_curve_metrics(canonicalize(current_records(
+        runs, [*GRID_TAGS, "train_loss_history", "val_loss_history"])))
     kept = cur.where(F.col(factor).isin(*values))
     if setting:
         for k, v in setting.items():
@@ -318,7 +336,8 @@ def pairwise_verdicts(runs: DataFrame) -> DataFrame:
     Each pair is found with one grouped aggregate over the fixed factors
     (each side's single run carried as a struct), not a self-join.
     """
-    cur = with_curve_metrics(canonicalize(current_records(runs)))
+    cur = with_curve_metrics(canonicalize(current_records(
+        runs, [*GRID_TAGS, "train_loss_history", "val_loss_history"])))
     out = None
     for factor in ("architecture", "learning_rate"):
         first, second = MATCH_VALUES[factor]
@@ -349,7 +368,7 @@ def pairwise_verdicts(runs: DataFrame) -> DataFrame:
 
 def loss_curve_table(runs: DataFrame) -> DataFrame:
     """Long table of train/val loss and val metric by 1-based epoch per run."""
-    cur = current_records(runs)
+    cur = current_records(runs, ["epochs_ran", *HISTORIES])
     sizes = [F.coalesce(F.size(c), F.lit(0)) for c in
              ("train_loss_history", "val_loss_history", "val_metric_history")]
     m = F.greatest(*sizes)
@@ -366,7 +385,7 @@ def loss_curve_table(runs: DataFrame) -> DataFrame:
 
 def sweep_totals(runs: DataFrame) -> DataFrame:
     """Per problem: runs, epochs trained, runs stopped early, mean test metric."""
-    cur = current_records(runs)
+    cur = current_records(runs, ["problem_name", "epochs_ran", "stopped_early"])
     tm = F.col("test_metric")
     return (cur.groupBy("problem_name")
             .agg(F.count(F.lit(1)).alias("runs"),
@@ -384,7 +403,7 @@ def run_leaderboard(runs: DataFrame, configs: DataFrame, k: int = 3) -> DataFram
     number of runs sends at most ``k`` rows per map task.
     """
     from pyspark.sql import Window
-    cur = with_task(canonicalize(current_records(runs)), configs)
+    cur = with_task(canonicalize(current_records(runs, GRID_TAGS)), configs)
     cur = cur.where(~is_missing("test_metric"))
     key = F.when(F.col("task") == "classification", -F.col("test_metric")).otherwise(
         F.col("test_metric"))
@@ -396,7 +415,9 @@ def run_leaderboard(runs: DataFrame, configs: DataFrame, k: int = 3) -> DataFram
 
 def record_consistency_audit(runs: DataFrame) -> DataFrame:
     """Check each current record against the training rules."""
-    cur = current_records(runs)
+    cur = current_records(runs, ["epochs_ran", *HISTORIES, "stopped_early", "epochs",
+                                 "best_epoch", "best_val_loss", "early_stopping",
+                                 "min_epochs_before_early_stop", "patience"])
     n = F.col("epochs_ran")
     lengths = (F.col("train_loss_history").isNotNull() & F.col("val_loss_history").isNotNull()
                & F.col("val_metric_history").isNotNull()

@@ -142,6 +142,10 @@ def score_arrow(df: DataFrame, inputs: list[str], net: Network, keep: list[str],
     d = len(inputs)
 
     def run(batches):
+        with np.errstate(all="ignore"):
+            yield from _run(batches)
+
+    def _run(batches):
         for b in batches:
             x = np.column_stack([b.column(len(keep) + i).to_numpy(zero_copy_only=False)
                                  for i in range(d)]).astype(float)

@@ -136,7 +136,9 @@ def build_prepared(table: DataFrame, key: str, data_cols: list[str], features: l
     """
     samples = S.dedupe_samples(table, key, data_cols) if dedupe else table
     checked = S.with_validity(samples, features, target, classes)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    # One de-duplication shuffle: the count pass and the ranking pass both
+    # read this lineage cut.
+    valid = checked.where(F.col("reason").isNull()).drop("reason").checkpoint(eager=True)
     if stratified:
         counts = SP.stratum_counts(valid, target)
         split = SP.stratified_split(valid, key, target, seed, counts)

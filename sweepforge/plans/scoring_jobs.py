@@ -69,7 +69,8 @@ def score_with_checkpoint(spark: SparkSession, root: str, run_id: int) -> DataFr
     Features are standardised with mean and population std over the scored
     samples (one per id, every feature present).
     """
-    rec = (R.current_records(read_table(spark, root, "run_records"))
+    rec = (R.current_records(read_table(spark, root, "run_records"),
+                             ["config_id", "architecture"])
            .where(F.col("run_id") == F.lit(run_id)).select("config_id", "architecture")
            .collect())
     if not rec:

@@ -162,3 +162,32 @@ def test_upsert_resumes_and_replays(spark, sf001):
 @pytest.mark.parametrize("name", ["epoch_log"])
 def test_epoch_log_schema_declared(spark, sf001, name):
     assert read_table(spark, sf001, name).schema == EPOCH_LOG
+
+
+def test_assemble_dataset_joins_on_key_and_writes_once(spark):
+    from sweepforge.sources.ingest import assemble_dataset
+    feats = spark.createDataFrame([(1, 0.5, 2.0), (2, 0.7, 3.0), (3, 0.9, None)],
+                                  "id long, X1 double, X2 double")
+    targs = spark.createDataFrame([(2, 10.0), (1, 20.0), (4, 30.0)], "id long, Y1 double")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ds"
+    out = assemble_dataset(feats, targs, "id", ["a", "b", "target"], path)
+    got = {r["id"]: (r["a"], r["b"], r["target"]) for r in out.collect()}
+    assert got == {1: (0.5, 2.0, 20.0), 2: (0.7, 3.0, 10.0), 3: (0.9, None, None),
+                   4: (None, None, 30.0)}
+    again = assemble_dataset(feats.limit(1), targs, "id", ["a", "b", "target"], path)
+    assert again.count() >= 1
+    written = spark.read.option("header", True).csv(path)
+    assert written.count() == 4
+
+
+def test_run_records_json_array(spark):
+    from sweepforge.sources.ingest import read_run_records_json
+    # A made-up results file in the single-array layout.
+    text = ('[{"run_id": 1, "optimizer": "sgd", "test_metric": NaN, '
+            '"train_loss_history": [1.0, Infinity]}, {"run_id": 2, "optimizer": "adabelief"}]')
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "results.json"), "w") as fh:
+        fh.write(text)
+    rows = {r["run_id"]: r for r in read_run_records_json(spark, folder, array=True).collect()}
+    assert math.isnan(rows[1]["test_metric"]) and rows[1]["train_loss_history"][1] == math.inf
+    assert rows[2]["optimizer"] == "adabelief"

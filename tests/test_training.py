@@ -180,3 +180,33 @@ def test_network_scoring_paths_agree(spark):
     for k in range(30):
         assert a[k] == pytest.approx(ref[k], rel=1e-12)
         assert b[k] == pytest.approx(ref[k], rel=1e-12)
+
+
+def test_stacked_runs_equal_runs_alone(spark):
+    x, y = _rows(60, 11)
+    xv, yv = _rows(20, 12)
+    train, val = _df(spark, x, y), _df(spark, xv, yv, start=1000)
+    specs = [TR.RunSpec(run=i, sizes=[4, 6, 1], activations=["tanh", "sigmoid"],
+                        optimizer="adabelief", learning_rate=lr, batch_size=9, epochs=3)
+             for i, lr in enumerate([0.1, 0.05, 0.01])]
+    together = TR.fit_runs(train, val, FEATS, "k", specs)
+    for spec, res in zip(specs, together):
+        alone = TR.fit_runs(train, val, FEATS, "k", [spec])[0]
+        np.testing.assert_allclose(res.val_loss, alone.val_loss, rtol=1e-10)
+        for a, b in zip(res.weights, alone.weights):
+            np.testing.assert_allclose(a, b, rtol=1e-10, atol=1e-13)
+
+
+def test_mixed_update_rules_in_one_stack_equal_runs_alone(spark):
+    x, y = _rows(50, 13)
+    xv, yv = _rows(20, 14)
+    train, val = _df(spark, x, y), _df(spark, xv, yv, start=1000)
+    specs = [TR.RunSpec(run=i, sizes=[4, 5, 1], activations=["sigmoid", "sigmoid"],
+                        optimizer=opt, learning_rate=lr, batch_size=8, epochs=3)
+             for i, (opt, lr) in enumerate([("sgd", 0.1), ("adabelief", 0.01), ("momentum", 0.1),
+                                            ("adabelief", 0.05), ("sgd", 0.5)])]
+    together = TR.fit_runs(train, val, FEATS, "k", specs)
+    for spec, res in zip(specs, together):
+        alone = TR.fit_runs(train, val, FEATS, "k", [spec])[0]
+        for a, b in zip(res.weights, alone.weights):
+            np.testing.assert_allclose(a, b, rtol=1e-10, atol=1e-13)
