@@ -210,3 +210,46 @@ def test_mixed_update_rules_in_one_stack_equal_runs_alone(spark):
         alone = TR.fit_runs(train, val, FEATS, "k", [spec])[0]
         for a, b in zip(res.weights, alone.weights):
             np.testing.assert_allclose(a, b, rtol=1e-10, atol=1e-13)
+
+
+def test_per_epoch_jobs_match_sequential_reference(spark):
+    """String keys train with one job per epoch; partial batches carry across Arrow batches."""
+    x, y = _rows(45, 3)
+    xv, yv = _rows(15, 4)
+    rows = [(f"s{i:03d}", *map(float, x[i]), float(y[i])) for i in range(len(x))]
+    train = spark.createDataFrame(rows, "k string, a double, b double, c double, d double, label double")
+    vrows = [(f"v{i:03d}", *map(float, xv[i]), float(yv[i])) for i in range(len(xv))]
+    val = spark.createDataFrame(vrows, "k string, a double, b double, c double, d double, label double")
+    spec = TR.RunSpec(run=0, sizes=[4, 5, 1], activations=["relu", "sigmoid"], loss="bce",
+                      optimizer="momentum", learning_rate=0.05, batch_size=8, epochs=3)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        res = TR.fit_runs(train.repartition(3), val, FEATS, "k", [spec])[0]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    order = {}
+    for r in epoch_positions(train, "k", [1, 2, 3]).collect():
+        order.setdefault(r["epoch"], []).append((r["position"], int(r["k"][1:])))
+    ws = nn.init_weights(spec.sizes, spec.seed)
+    st = nn.new_state(spec.optimizer, ws)
+    for e in (1, 2, 3):
+        idx = [k for _p, k in sorted(order[e])]
+        for s0 in range(0, len(idx), 8):
+            b = idx[s0:s0 + 8]
+            g, _ls = nn.gradients(x[b], y[b].reshape(-1, 1), ws, spec.activations, "bce",
+                                  float(len(b)))
+            nn.update(spec.optimizer, ws, g, st, spec.learning_rate)
+    for a, b in zip(res.weights, ws):
+        np.testing.assert_allclose(a, b, rtol=1e-9, atol=1e-12)
+
+
+def test_in_task_order_matches_spark_hash(spark):
+    keys = np.arange(-3, 500, dtype=np.int64)
+    df = spark.createDataFrame([(int(k),) for k in keys], "k long")
+    seeds = TR.epoch_seeds(spark, 42, 2)
+    for e in (1, 2):
+        want = {r["k"]: r["h"] for r in df.select(
+            "k", TR.order_hash(42, f"epoch:{e}", "k").alias("h")).collect()}
+        got = nn.hash_long(keys, seeds[e])
+        assert all(int(h) == want[int(k)] for k, h in zip(keys, got))
