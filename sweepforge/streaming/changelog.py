@@ -41,10 +41,10 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType,
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None,
-                  timeout: float | None = None) -> None:
+                  timeout: float | None = None, output_mode: str = "append") -> None:
     """Process everything currently available, then stop (restartable)."""
     w = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True))
+         .outputMode(output_mode).trigger(availableNow=True))
     if name:
         w = w.queryName(name)
     q = w.start()

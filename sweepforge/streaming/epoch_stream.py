@@ -1,11 +1,13 @@
 """Structured Streaming jobs over the per-epoch metrics log.
 
-``epoch_history_stream`` is the ingest stream: each micro-batch is reduced
-to its winning row per (run_id, epoch) and appended to a change log.  The
-history table, live run status and optimizer summary are reductions of that
-log; the early-stop monitor additionally keeps an alert log so each alert is
-emitted once.  Late rows are applied like any other (no watermark drops
-them); a run's curve is always re-walked in epoch order.
+The ingest stream reduces each micro-batch to its winning row per
+(run_id, epoch) and appends it to a change log; the history table, live run
+status and optimizer summary are reductions of that log.  The early-stop
+monitor is a stateful stream (``applyInPandasWithState``): each run's state
+holds its winning epochs and the last alert, so an alert is emitted once and
+re-emitted only if late rows change it.  Late rows are applied like any
+other (no watermark drops them); a run's curve is always re-walked in epoch
+order.
 """
 
 from __future__ import annotations
@@ -94,35 +96,96 @@ def stop_alerts(winners: DataFrame, settings: DataFrame) -> DataFrame:
             .select("run_id", F.col("stop_epoch").cast("int"), "best_epoch", "best_val_loss"))
 
 
-def _monitor_handler(out: str, settings: DataFrame):
+MONITOR_STATE = ("epochs array<int>, attempts array<int>, vals array<double>, "
+                 "trains array<double>, alert array<double>")
+
+
+def replay_walk(epochs, vals, trains, patience: int, min_delta: float, guard: int):
+    """The stop rule over one run's winning epochs, walked in epoch order.
+
+    Returns ``(stop_epoch, best_epoch, best_val)`` or ``None`` when the run
+    does not stop within its logged epochs.  Same rule as
+    :func:`sweepforge.functions.curves.stop_replay`.
+    """
+    best, best_epoch, wait = float("inf"), None, 0
+    for e, v in sorted(zip(epochs, vals)):
+        if v is not None and v == v and v < best - min_delta:
+            best, best_epoch, wait = v, e, 0
+        elif e <= guard:
+            wait = 0
+        else:
+            wait += 1
+        if e > guard and wait >= patience:
+            return e, best_epoch, best
+    return None
+
+
+def _monitor_state_fn(key, frames, state):
+    """Per run: merge new rows (highest attempt wins per epoch), re-walk, emit changes.
+
+    Missing validation losses arrive as NaN here; neither NaN nor NULL ever
+    improves, so both follow the same rule.  When late rows withdraw a stop,
+    a row with a NULL stop_epoch retracts the earlier alert.
+    """
+    import pandas as pd
+
+    if state.exists:
+        epochs, attempts, vals, trains, alert = state.get
+        cur = {int(e): (int(a), v, t) for e, a, v, t in zip(epochs, attempts, vals, trains)}
+        alert = list(alert) if alert is not None else None
+    else:
+        cur, alert = {}, None
+    settings = None
+    for pdf in frames:
+        for row in pdf.itertuples(index=False):
+            e, a = int(row.epoch), int(row.attempt)
+            if e not in cur or a > cur[e][0]:
+                cur[e] = (a, float(row.val_loss), float(row.train_loss))
+            settings = (int(row.patience), float(row.min_delta), int(row.guard))
+    eps = sorted(cur)
+    res = (replay_walk(eps, [cur[e][1] for e in eps], [cur[e][2] for e in eps], *settings)
+           if settings else None)
+    new = None if res is None else [float(res[0]),
+                                    float("nan") if res[1] is None else float(res[1]),
+                                    float(res[2])]
+    state.update((eps, [cur[e][0] for e in eps], [cur[e][1] for e in eps],
+                  [cur[e][2] for e in eps], new))
+    same = (new is None and alert is None) or (
+        new is not None and alert is not None
+        and all(x == y or (x != x and y != y) for x, y in zip(new, alert)))
+    if same:
+        return
+    if new is None:
+        yield pd.DataFrame({"run_id": [key[0]], "stop_epoch": [None], "best_epoch": [None],
+                            "best_val_loss": [None]})
+    else:
+        yield pd.DataFrame({"run_id": [key[0]], "stop_epoch": [int(res[0])],
+                            "best_epoch": [res[1]], "best_val_loss": [res[2]]})
+
+
+def _alert_sink(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(E.winning_epochs(batch), f"{out}/changes", batch_id)
-        touched = batch.select("run_id").distinct()
-        hist = (read_log(spark, f"{out}/changes", EPOCH_LOG)
-                .join(touched, "run_id", "left_semi"))
-        fresh = stop_alerts(E.winning_epochs(hist), settings)
-        prior = (read_log(spark, f"{out}/alerts", ALERT_SCHEMA, with_batch=True)
-                 .where(F.col("batch") < F.lit(batch_id)))
-        last = (prior.groupBy("run_id")
-                .agg(F.max_by(F.struct("stop_epoch", "best_epoch", "best_val_loss"),
-                              F.col("batch")).alias("p")))
-        new = (fresh.join(last, "run_id", "left")
-               .where(F.col("p").isNull()
-                      | (F.col("p.stop_epoch") != F.col("stop_epoch"))
-                      | (F.col("p.best_epoch") != F.col("best_epoch"))
-                      | ~F.col("p.best_val_loss").eqNullSafe(F.col("best_val_loss")))
-               .select("run_id", "stop_epoch", "best_epoch", "best_val_loss"))
-        write_batch(new, f"{out}/alerts", batch_id)
+        write_batch(batch, f"{out}/alerts", batch_id)
     return handle
 
 
 def run_stop_monitor(spark: SparkSession, source: str, out: str, configs: DataFrame,
                      files_per_trigger: int | None = None) -> None:
-    settings = stop_settings(configs).persist()
-    run_available(epoch_log_stream(spark, source, files_per_trigger),
-                  _monitor_handler(out, settings), f"{out}/_checkpoint")
-    settings.unpersist()
+    """Stateful stream: one state per run holds its winning epochs and last alert.
+
+    Log rows join the (static) per-config stopping settings; each run's
+    state is bounded by its epoch count.  An alert is emitted when a run's
+    stop first holds, and again only if late or resumed rows change it.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    settings = stop_settings(configs)
+    rows = (epoch_log_stream(spark, source, files_per_trigger)
+            .select("run_id", "config_id", "epoch", "attempt", "val_loss", "train_loss")
+            .join(settings, "config_id"))
+    alerts = rows.groupBy("run_id").applyInPandasWithState(
+        _monitor_state_fn, ALERT_SCHEMA, MONITOR_STATE, "update", GroupStateTimeout.NoTimeout)
+    run_available(alerts, _alert_sink(out), f"{out}/_checkpoint", output_mode="update")
 
 
 def alerts_table(spark: SparkSession, out: str) -> DataFrame:
@@ -131,4 +194,5 @@ def alerts_table(spark: SparkSession, out: str) -> DataFrame:
     return (log.groupBy("run_id")
             .agg(F.max_by(F.struct("stop_epoch", "best_epoch", "best_val_loss"),
                           F.col("batch")).alias("a"))
+            .where(F.col("a.stop_epoch").isNotNull())
             .select("run_id", "a.stop_epoch", "a.best_epoch", "a.best_val_loss"))

@@ -203,3 +203,15 @@ def test_best_group_ties_to_first_run(spark):
         "run_id long, optimizer string, architecture string, convergence int, norm_loss double")
     rows = {(r["dimension"], r["field"]): r["grp"] for r in R.best_group(df).collect()}
     assert rows[("optimizer", "mean_convergence")] == "momentum"
+
+
+def test_correlation_with_constant_and_missing_columns(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 2.0, None), (2.0, 5.0, 4.0, 1.0), (3.0, 5.0, 6.5, NAN),
+                                (4.0, 5.0, NAN, None)], "a double, b double, c double, d double")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in P.correlation_matrix(df, ["a", "b", "c", "d"])
+           .collect()}
+    assert len(got) == 16
+    assert got[("a", "b")] is None and got[("b", "b")] is None
+    assert got[("a", "a")] == 1.0 and got[("a", "d")] is None
+    ref = np.corrcoef([1.0, 2.0, 3.0], [2.0, 4.0, 6.5])[0, 1]
+    assert got[("a", "c")] == pytest.approx(ref, rel=1e-12) and got[("c", "a")] == got[("a", "c")]
