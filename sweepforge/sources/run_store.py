@@ -1,22 +1,24 @@
 """A results table of run records kept current by daily merges.
 
-The table is merge-on-read: each daily batch is reduced to one record per
-run and written as its own partition ``day=<date>``, then committed with a
-marker.  Reading the table reduces all committed partitions to the winning
-record per run (latest ``finished_at``, ties to the larger ``test_metric``,
-NULL smallest) with one ``max_by`` aggregate.
-
-* Replaying a batch overwrites its own partition with the same rows, and the
-  reduction is idempotent, so replays change nothing.
-* A stop mid-batch leaves an uncommitted partition that the restart
-  overwrites; committed batches are skipped.
-* No batch ever rewrites earlier data, so a merge costs the size of the
-  batch, not of the table.  :func:`compact` folds the partitions into one
-  base snapshot when their number grows.
+The table is merge-on-read.  A merge job takes one or more daily batches
+(UTC dates of ``finished_at``), reduces each to one record per run, and
+writes them as one new delta folder, committed by a marker file that lists
+the days it holds.  Reading the table reduces every committed delta to the
+winning record per run (latest ``finished_at``, ties to the larger
+``test_metric``, NULL smallest) with one ``max_by`` aggregate.
+
+* The reduction ignores exact duplicates, so merging a batch again (a
+  replay) changes nothing.
+* A stop mid-job leaves a delta without a marker, which readers ignore; the
+  restart merges the first uncommitted day onward.
+* No merge rewrites earlier data, so a merge costs the size of its batches,
+  not of the table.  :func:`compact` folds the deltas into one snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +26,22 @@ from ..functions.common import utc_date
 from ..operators.runs import current_records
 from ..session import list_dir, read_text, write_marker
 
+_MARK = "_committed_"
 
-def _committed(spark: SparkSession, table: str) -> list[str]:
-    """Partitions ``day=<date>`` whose merge job wrote its commit marker.
 
-    Each merge job writes one marker listing the days it committed.
-    """
-    names = list_dir(spark, table)
-    marks = set()
-    for n in names:
-        if n.startswith("_committed_"):
-            marks.update(d for d in read_text(spark, f"{table}/{n}").split() if d)
-    return sorted(n for n in names if n.startswith("day=") and n[len("day="):] in marks)
+def _commits(spark: SparkSession, table: str) -> dict:
+    """Committed delta folder name -> list of days it holds."""
+    out = {}
+    for n in list_dir(spark, table):
+        if n.startswith(_MARK):
+            lines = read_text(spark, f"{table}/{n}").split()
+            if lines:
+                out[lines[0]] = lines[1:]
+    return out
+
+
+def committed_days(spark: SparkSession, table: str) -> set:
+    return {d for days in _commits(spark, table).values() for d in days}
 
 
 def batch_days(records: DataFrame) -> list:
@@ -47,44 +53,37 @@ def batch_days(records: DataFrame) -> list:
             .orderBy("d").collect() if r["d"] is not None]
 
 
-def merge_batch(records: DataFrame, table: str, day) -> None:
-    """Merge one day's records into ``table`` (idempotent)."""
-    spark = records.sparkSession
-    batch = current_records(records.where(utc_date("finished_at") == F.lit(day)))
-    batch.write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")
-    write_marker(spark, f"{table}/_committed_{day.isoformat()}", day.isoformat())
-
-
-def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The winning record per run over every committed batch."""
-    parts = _committed(spark, table)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    merged = spark.read.schema(schema).parquet(*[f"{table}/{p}" for p in parts])
-    return current_records(merged)
-
-
 def merge_days(records: DataFrame, table: str, days: list) -> None:
-    """Merge several daily batches in one job (one partition per day), then commit them.
-
-    Same result as merging the days one by one: each day's partition holds
-    that day's winners and the read-side reduction is order-independent.
-    """
+    """Merge several daily batches in one job as one committed delta."""
     spark = records.sparkSession
     if not days:
         return
     day = utc_date("finished_at")
     part = records.where(day.isin(*[F.lit(d) for d in days]))
+    cols = records.columns
     batch = (part.withColumn("_day", day).groupBy("_day", "run_id")
-             .agg(F.max_by(F.struct(*[F.col(c) for c in records.columns]),
+             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
                            F.struct(F.col("finished_at"), F.col("test_metric"),
-                                    F.xxhash64(*[F.col(c) for c in records.columns])))
-                  .alias("_r"))
-             .select(F.col("_day").cast("string").alias("day"), "_r.*"))
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
-    write_marker(spark, f"{table}/_committed_{days[0].isoformat()}_{len(days)}",
-                 "\n".join(d.isoformat() for d in days))
+                                    F.xxhash64(*[F.col(c) for c in cols]))).alias("_r"))
+             .select("_r.*"))
+    name = f"delta-{days[0].isoformat()}-{len(days)}-{uuid.uuid4().hex[:8]}"
+    batch.write.mode("overwrite").parquet(f"{table}/{name}")
+    write_marker(spark, f"{table}/{_MARK}{name}",
+                 "\n".join([name] + [d.isoformat() for d in days]))
+
+
+def merge_batch(records: DataFrame, table: str, day) -> None:
+    """Merge one day's records into ``table`` (idempotent)."""
+    merge_days(records, table, [day])
+
+
+def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The winning record per run over every committed delta."""
+    deltas = sorted(_commits(spark, table))
+    if not deltas:
+        return spark.createDataFrame([], schema)
+    merged = spark.read.schema(schema).parquet(*[f"{table}/{d}" for d in deltas])
+    return current_records(merged)
 
 
 def upsert_daily(records: DataFrame, table: str, stop_after: int | None = None,
@@ -97,7 +96,7 @@ def upsert_daily(records: DataFrame, table: str, stop_after: int | None = None,
     ``stop_after`` stops after that many days (used to exercise restarts).
     """
     spark = records.sparkSession
-    done = {p[len("day="):] for p in _committed(spark, table)}
+    done = committed_days(spark, table)
     pending = [d for d in batch_days(records) if d.isoformat() not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
