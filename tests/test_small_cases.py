@@ -215,3 +215,33 @@ def test_correlation_with_constant_and_missing_columns(spark):
     assert got[("a", "a")] == 1.0 and got[("a", "d")] is None
     ref = np.corrcoef([1.0, 2.0, 3.0], [2.0, 4.0, 6.5])[0, 1]
     assert got[("a", "c")] == pytest.approx(ref, rel=1e-12) and got[("c", "a")] == got[("a", "c")]
+
+
+def _run_rows(spark, rows):
+    from sweepforge.sources.tables import RUN_RECORDS
+    names = [f.name for f in RUN_RECORDS.fields]
+    base = {n: None for n in names}
+    out = []
+    for r in rows:
+        d = dict(base)
+        d.update(r)
+        out.append(tuple(d[n] for n in names))
+    return spark.createDataFrame(out, RUN_RECORDS)
+
+
+def test_matched_setting_with_two_optimizers_is_an_error(spark):
+    import datetime as dt
+    ts = dt.datetime(2026, 1, 1)
+    runs = _run_rows(spark, [
+        {"run_id": 1, "config_id": 7, "problem_name": "p", "architecture": "A1",
+         "optimizer": "sgd", "batch": 16, "learning_rate": 0.1, "finished_at": ts,
+         "train_loss_history": [1.0, 0.5], "val_loss_history": [1.0, 0.6]},
+        {"run_id": 2, "config_id": 7, "problem_name": "p", "architecture": "A1",
+         "optimizer": "Momentum_SGD ", "batch": 16, "learning_rate": 0.1, "finished_at": ts,
+         "train_loss_history": [1.0, 0.4], "val_loss_history": [1.0, 0.5]}])
+    setting = {"config_id": 7, "architecture": "A1", "learning_rate": 0.1, "batch": 16}
+    with pytest.raises(ValueError):
+        R.matched_comparison(runs, "optimizer", setting=setting)
+    rows = R.matched_comparison(runs, "optimizer").collect()
+    assert sorted((r["optimizer"], r["position"], r["complete"]) for r in rows) == [
+        ("momentum", 2, False), ("sgd", 1, False)]
