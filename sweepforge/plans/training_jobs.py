@@ -77,7 +77,8 @@ def history_df(spark: SparkSession, results) -> DataFrame:
         rows, "run int, epoch int, train_loss double, val_loss double, val_metric double")
 
 
-def fit_on_prepared(prepared: DataFrame, key: str, features: list[str], specs, shards: int = 1):
+def fit_on_prepared(prepared: DataFrame, key: str, features: list[str], specs,
+                    shards: int | None = None):
     prepared = prepared.persist()
     train = prepared.where(F.col("split") == "train")
     val = prepared.where(F.col("split") == "val")
@@ -99,7 +100,7 @@ def split_report(spark: SparkSession, prepared: DataFrame, features: list[str],
     return rep
 
 
-def _train_best(spark, root, task, out_dir=None, shards=1):
+def _train_best(spark, root, task, out_dir=None, shards=None):
     if task == "classification":
         b = prepared_classification(spark, root)
         key, feats, loss, out_act = "scan_id", BANKNOTE_FEATURES, "bce", "sigmoid"

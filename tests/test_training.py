@@ -155,6 +155,22 @@ def test_sharded_training_is_deterministic(spark):
     assert all(math.isfinite(v) for v in r1.val_loss)
 
 
+def test_shard_count_follows_row_count(spark, monkeypatch):
+    x, y = _rows(25, 9)
+    train = _df(spark, x, y)
+    assert TR.shards_for(train, rows_per_shard=10) == 3
+    assert TR.shards_for(train, rows_per_shard=25) == 1
+    assert TR.shards_for(train.limit(0), rows_per_shard=10) == 1
+    xv, yv = _rows(10, 10)
+    val = _df(spark, xv, yv, start=1000)
+    spec = TR.RunSpec(run=0, sizes=[4, 3, 1], activations=["tanh", "sigmoid"],
+                      learning_rate=0.1, batch_size=4, epochs=2)
+    monkeypatch.setattr(TR, "ROWS_PER_SHARD", 10)
+    auto = TR.fit_runs(train, val, FEATS, "k", [spec])[0]
+    three = TR.fit_runs(train, val, FEATS, "k", [spec], shards=3)[0]
+    np.testing.assert_allclose(auto.val_loss, three.val_loss, rtol=1e-12)
+
+
 def test_tracker_stops_after_patience_past_guard():
     spec = TR.RunSpec(run=0, sizes=[1, 1], activations=["linear"], epochs=30,
                       early_stopping=True, patience=10, min_delta=0.0, guard=20)
