@@ -394,6 +394,34 @@ def sweep_totals(runs: DataFrame) -> DataFrame:
                  F.avg(F.when(~is_missing(tm), tm)).alias("mean_test_metric")))
 
 
+def sweep_convergence_by_config(runs: DataFrame) -> DataFrame:
+    """Per config: how many of its grid runs stopped early and how widely
+    their best validation losses spread.
+
+    A config whose runs rarely stop early, or whose best losses span orders
+    of magnitude, has a grid that is too wide (learning rates or batch sizes
+    that never converge).  ``best_loss`` is a run's least finite validation
+    loss; runs without one count in ``runs`` but not in the loss columns.
+    """
+    cur = current_records(runs, ["config_id", "problem_name", "stopped_early",
+                                 "val_loss_history"])
+    b = min_finite("val_loss_history")
+    per = cur.select("config_id", "problem_name", "stopped_early", b.alias("_b"))
+    g = (per.groupBy("config_id", "problem_name")
+         .agg(F.count(F.lit(1)).alias("runs"),
+              F.count(F.when(F.col("stopped_early"), 1)).alias("stopped_early_runs"),
+              F.count("_b").alias("runs_with_loss"),
+              F.min("_b").alias("best_loss_min"), F.max("_b").alias("best_loss_max"),
+              F.avg("_b").alias("best_loss_mean"),
+              F.stddev_samp("_b").alias("best_loss_stddev")))
+    return g.select(
+        "config_id", "problem_name", "runs", "stopped_early_runs",
+        (F.col("stopped_early_runs") / F.col("runs")).alias("stopped_early_share"),
+        "runs_with_loss", "best_loss_min", "best_loss_max",
+        (F.col("best_loss_max") - F.col("best_loss_min")).alias("best_loss_range"),
+        "best_loss_mean", "best_loss_stddev")
+
+
 def run_leaderboard(runs: DataFrame, configs: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best runs per problem by held-out metric.
 

@@ -81,6 +81,7 @@ JOBS = {
     "matched_learning_rate_comparison": run_reports.matched_learning_rate_comparison,
     "pairwise_verdicts": run_reports.pairwise_verdicts,
     "sweep_totals": run_reports.sweep_totals,
+    "sweep_convergence_by_config": run_reports.sweep_convergence_by_config,
     "run_leaderboard": run_reports.run_leaderboard,
     "record_consistency_audit": run_reports.record_consistency_audit,
     "canonical_optimizer_names": run_reports.canonical_optimizer_names,
@@ -89,6 +90,7 @@ JOBS = {
     # epoch log, streams and sinks
     "assemble_run_histories": log_jobs.assemble_run_histories,
     "early_stopping_replay": log_jobs.early_stopping_replay,
+    "epoch_log_gaps": log_jobs.epoch_log_gaps,
     "stream_epoch_log_to_history": log_jobs.stream_epoch_log_to_history,
     "stream_live_run_status": log_jobs.stream_live_run_status,
     "stream_optimizer_summary": log_jobs.stream_optimizer_summary,

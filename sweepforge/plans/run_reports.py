@@ -88,6 +88,11 @@ def sweep_totals(spark: SparkSession, root: str) -> DataFrame:
     return R.sweep_totals(_runs(spark, root))
 
 
+def sweep_convergence_by_config(spark: SparkSession, root: str) -> DataFrame:
+    """Share of early stops and spread of best validation losses per config."""
+    return R.sweep_convergence_by_config(_runs(spark, root))
+
+
 def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return R.run_leaderboard(_runs(spark, root), _configs(spark, root))
 

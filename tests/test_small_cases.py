@@ -245,3 +245,28 @@ def test_matched_setting_with_two_optimizers_is_an_error(spark):
     rows = R.matched_comparison(runs, "optimizer").collect()
     assert sorted((r["optimizer"], r["position"], r["complete"]) for r in rows) == [
         ("momentum", 2, False), ("sgd", 1, False)]
+
+
+def test_epoch_log_gaps_finds_missing_relogged_and_copied_epochs(spark):
+    import datetime as dt
+
+    from sweepforge.operators.epoch_log import epoch_log_gaps
+    from sweepforge.sources.tables import EPOCH_LOG
+    ts = dt.datetime(2026, 1, 1)
+
+    def row(run, attempt, epoch):
+        return (run, 1, "p", "A1", "sgd", 0.1, 16, attempt, epoch, 1.0, 1.0, 0.5, ts)
+
+    rows = ([row(1, 1, e) for e in (1, 2, 3)]                     # clean: not reported
+            + [row(2, 1, e) for e in (1, 4, 5, 8)]                # gaps 2-3 and 6-7
+            + [row(3, 1, 1), row(3, 1, 2), row(3, 2, 2), row(3, 2, 2)]  # re-logged, one copy
+            + [row(4, 1, 0), row(4, 1, 1)])                       # epoch below 1
+    got = {r["run_id"]: r for r in epoch_log_gaps(spark.createDataFrame(rows, EPOCH_LOG)).collect()}
+    assert sorted(got) == [2, 3, 4]
+    r2 = got[2]
+    assert (r2["epochs_logged"], r2["last_epoch"], r2["missing_epochs"]) == (4, 8, 4)
+    assert [(m["first"], m["last"]) for m in r2["missing_ranges"]] == [(2, 3), (6, 7)]
+    r3 = got[3]
+    assert (r3["relogged_epochs"], r3["copy_rows"], r3["missing_epochs"]) == (1, 1, 0)
+    r4 = got[4]
+    assert (r4["epochs_logged"], r4["invalid_epoch_rows"], r4["missing_ranges"]) == (1, 1, [])
