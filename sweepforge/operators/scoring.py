@@ -164,3 +164,79 @@ def score(df: DataFrame, inputs: list[str], net: Network, keep: list[str],
         return score_expressions(df.select(*keep, *[c for c in inputs if c not in keep]),
                                  inputs, net, out).select(*keep, out)
     return score_arrow(df, inputs, net, keep, out)
+
+
+# ------------------------------------------------------- models as columns
+
+def activation_by_name(name: Column, x: Column) -> Column:
+    """Activation chosen per row by its (trimmed, any-case) name; unknown gives NULL."""
+    n = F.lower(F.trim(name))
+    out = None
+    for a in ACTIVATIONS:
+        out = (F.when(n == F.lit(a), activation_column(a, x)) if out is None
+               else out.when(n == F.lit(a), activation_column(a, x)))
+    return out
+
+
+def model_rows(weights: DataFrame) -> DataFrame:
+    """One row per run: ``(run_id, layers)`` with each dense layer as weight columns.
+
+    ``layers`` is ordered by layer index; layer ``k`` is an array of its
+    output units, each the array of that unit's input weights.  As with
+    :func:`network_from_rows`, a layer's shape follows its largest ``i`` and
+    ``j`` and missing cells are 0; repeated cells count once (the largest
+    weight).  Rows with negative indexes are ignored.  Each group is one
+    model layer, so its size is bounded by the architecture, never by the
+    data; thousands of checkpoints are built in parallel and stay on the
+    executors.
+    """
+    cells = (weights.where((F.col("layer") >= 0) & (F.col("i") >= 0) & (F.col("j") >= 0))
+             .groupBy("run_id", "layer", "i", "j").agg(F.max("weight").alias("w")))
+    per_layer = cells.groupBy("run_id", "layer").agg(
+        (F.max("i") + 1).alias("n_in"), (F.max("j") + 1).alias("n_out"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct("i", "j"), "w"))).alias("m"))
+    cols = F.transform(
+        F.sequence(F.lit(0), F.col("n_out") - 1),
+        lambda j: F.transform(F.sequence(F.lit(0), F.col("n_in") - 1),
+                              lambda i: F.coalesce(
+                                  F.try_element_at(F.col("m"), F.struct(i.alias("i"),
+                                                                        j.alias("j"))),
+                                  F.lit(0.0))))
+    layer = F.struct(F.col("layer"), cols.alias("cols"))
+    return (per_layer.groupBy("run_id")
+            .agg(F.array_sort(F.collect_list(layer)).alias("_l"),
+                 F.max("layer").alias("_top"))
+            .select("run_id",
+                    F.when(F.size("_l") == F.col("_top") + 1,
+                           F.transform("_l", lambda l: l["cols"])).alias("layers")))
+
+
+def stack_fits(layers: Column, activations: Column, inputs: Column) -> Column:
+    """True when the layers chain from ``inputs`` features to one output and
+    there is one activation per layer."""
+    n = F.size(layers)
+    ins = F.transform(layers, lambda l: F.size(F.element_at(l, 1)))
+    outs = F.transform(layers, lambda l: F.size(l))
+    chained = F.forall(F.zip_with(F.slice(ins, 2, F.greatest(n - 1, F.lit(0))),
+                                  F.slice(outs, 1, F.greatest(n - 1, F.lit(0))),
+                                  lambda a, b: a == b), lambda ok: ok)
+    return F.coalesce(layers.isNotNull() & (n >= 1) & (F.size(activations) == n)
+                      & (F.element_at(ins, 1) == inputs) & (F.element_at(outs, -1) == 1)
+                      & chained, F.lit(False))
+
+
+def forward(x: Column, layers: Column, activations: Column) -> Column:
+    """Output of a per-row layer stack on the feature array ``x`` (JVM-side).
+
+    Each layer maps ``h`` to ``act(h . column_j)`` for every output unit; the
+    stack is folded with ``aggregate`` so models of any depth share one
+    expression.  Returns the first output unit.
+    """
+    net = F.zip_with(layers, activations,
+                     lambda c, a: F.struct(c.alias("cols"), a.alias("act")))
+
+    def layer(h, lay):
+        return F.transform(lay["cols"], lambda c: activation_by_name(
+            lay["act"], F.aggregate(F.zip_with(h, c, lambda a, b: a * b), F.lit(0.0),
+                                    lambda s, v: s + v)))
+    return F.element_at(F.aggregate(net, x, layer), 1)

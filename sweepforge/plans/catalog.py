@@ -46,6 +46,7 @@ JOBS = {
     "bce_by_run": scoring_jobs.bce_by_run,
     "accuracy_by_run": scoring_jobs.accuracy_by_run,
     "heldout_evaluation": scoring_jobs.heldout_evaluation,
+    "checkpoint_drift": scoring_jobs.checkpoint_drift,
     "model_quality_by_split": scoring_jobs.model_quality_by_split,
     # training
     "epoch_shuffle_order": training_jobs.epoch_shuffle_order,

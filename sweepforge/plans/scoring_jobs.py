@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.common import is_missing
+from ..functions.common import is_missing, norm_name
 from ..operators import metrics as M
 from ..operators import runs as R
 from ..operators import samples as S
 from ..operators.scaling import fit_scaler
-from ..operators.scoring import (activation_table, dense_projection, formula_network,
-                                 network_from_rows, score)
+from ..operators.scoring import (activation_table, dense_projection, formula_network, forward,
+                                 model_rows, network_from_rows, score, stack_fits)
 from ..sources.tables import BANKNOTE_FEATURES, BUILDING_FEATURES, read_table
 from .prepare import prepared_classification
 
@@ -153,3 +153,92 @@ def model_quality_by_split(spark: SparkSession, root: str) -> DataFrame:
     prep = prepared_classification(spark, root)["prepared"]
     scored = score(prep, BANKNOTE_FEATURES, fixed_network(), ["split", "label"])
     return M.split_quality(scored)
+
+
+def _task_samples(spark: SparkSession, root: str) -> DataFrame:
+    """``(task, sample_id, x_raw, x_scaled)`` for both sample tables.
+
+    One row per id with every feature present; ``x_scaled`` standardises
+    with the mean and population std of those rows.
+    """
+    out = None
+    for task, name, key, feats in (("classification", "banknote_scans", "scan_id",
+                                    BANKNOTE_FEATURES),
+                                   ("regression", "building_surveys", "building_id",
+                                    BUILDING_FEATURES)):
+        samples = S.one_per_key(read_table(spark, root, name), key)
+        for c in feats:
+            samples = samples.where(~is_missing(c))
+        stats = fit_scaler(samples, feats)
+        part = stats.apply(samples, "_z").select(
+            F.lit(task).alias("task"), F.col(key).alias("sample_id"),
+            F.array(*[F.col(c).cast("double") for c in feats]).alias("x_raw"),
+            F.array(*[F.col(c + "_z") for c in feats]).alias("x_scaled"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def checkpoint_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Re-score every saved checkpoint on its run's test rows and compare.
+
+    For each run with saved weights, a current record and a config with a
+    known task, the checkpoint (layers from the weights, activations from
+    the run's architecture in its config) scores the run's stored test rows
+    (split ``test``, one per sample, target present) whose sample still has
+    every feature.  Features are standardised when the run scaled them.
+    Reports the rows scored, BCE or MSE and accuracy or MAE of the
+    checkpoint, the metric of the stored predictions on the same rows, the
+    recorded ``test_metric`` and ``metric_drift`` (checkpoint minus
+    recorded).  ``fits`` is false when the layer shapes do not chain from
+    the task's features to one output; such runs get NULL checkpoint
+    figures.
+
+    Models are one row per run, joined to the test rows by ``run_id`` and
+    evaluated per row in generated code; adaptive execution broadcasts the
+    model table only when its measured size is small.
+    """
+    recs = R.current_records(read_table(spark, root, "run_records"),
+                             ["config_id", "architecture", "preprocessing_enabled",
+                              "scale_features"])
+    configs = read_table(spark, root, "experiment_configs")
+    latest = (configs.groupBy("config_id")
+              .agg(F.max_by(F.struct(norm_name("task_type").alias("task"), "architectures"),
+                            F.col("submitted_at")).alias("c"))
+              .select("config_id", "c.task", "c.architectures")
+              .where(F.col("task").isin("classification", "regression")))
+    arch = F.element_at(F.filter("architectures",
+                                 lambda a: a["name"] == F.col("architecture")), 1)
+    width = F.when(F.col("task") == "classification", F.lit(len(BANKNOTE_FEATURES))) \
+        .otherwise(F.lit(len(BUILDING_FEATURES)))
+    runs = (model_rows(read_table(spark, root, "model_weights"))
+            .join(recs, "run_id").join(latest, "config_id")
+            .select("run_id", "task", F.col("test_metric").alias("recorded_metric"),
+                    F.coalesce(F.col("preprocessing_enabled") & F.col("scale_features"),
+                               F.lit(False)).alias("scaled"),
+                    "layers", F.transform(arch["layers"], lambda l: l["activation"]).alias("acts"))
+            .withColumn("fits", stack_fits(F.col("layers"), F.col("acts"), width)))
+    tests = (_predictions(spark, root).where(norm_name("split") == F.lit("test"))
+             .select("run_id", "sample_id", "y_true", "y_pred"))
+    x = F.when(F.col("scaled"), F.col("x_scaled")).otherwise(F.col("x_raw"))
+    p = F.when(F.col("fits"), forward(x, F.col("layers"), F.col("acts")))
+    cls = F.col("task") == F.lit("classification")
+    y, q = F.col("y_true"), F.col("y_pred")
+    scored = (tests.join(runs.select("run_id", "task", "scaled", "fits", "layers", "acts"),
+                         "run_id")
+              .join(_task_samples(spark, root), ["task", "sample_id"])
+              .select("run_id", "y_true", "y_pred", "task", p.alias("p")))
+    pc = F.col("p")
+    per_run = scored.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.when(cls, M.bce_term(y, pc)).otherwise(M.squared_error(y, pc)))
+        .alias("checkpoint_loss"),
+        F.avg(F.when(pc.isNotNull(), F.when(cls, M.correct(y, pc))
+                     .otherwise(M.absolute_error(y, pc)))).alias("checkpoint_metric"),
+        F.avg(F.when(cls, M.correct(y, q)).otherwise(M.absolute_error(y, q)))
+        .alias("stored_metric"))
+    return (runs.select("run_id", "task", "fits", "recorded_metric")
+            .join(per_run, "run_id", "left")
+            .select("run_id", "task", "fits",
+                    F.coalesce(F.col("test_rows"), F.lit(0)).alias("test_rows"),
+                    "checkpoint_loss", "checkpoint_metric", "stored_metric", "recorded_metric",
+                    (F.col("checkpoint_metric") - F.col("recorded_metric")).alias("metric_drift")))
