@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sweepforge.llm import decontaminate, fingerprints, mixing, simhash
+from sweepforge.llm import (decontaminate, extraction, fingerprints, language, mixing, repeats, simhash,
+                            toxicity, urls)
 from sweepforge.session import table_path
 
 
@@ -30,3 +31,28 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_report(_table(spark, root, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of the rest."""
+    return repeats.repeats_report(_table(spark, root, "documents"))
+
+
+def identify_page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page from text, markup and address."""
+    return language.identify_pages(_table(spark, root, "pages"), _table(spark, root, "documents"))
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.main_text_report(_table(spark, root, "pages"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity_report(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def judge_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is blocked or allowed, and by which rule."""
+    return urls.judge(_table(spark, root, "pages")).drop("suffix_blocked")
