@@ -4,7 +4,9 @@ A document is cut into phrases at the triggers of a rolling hash: the trigger of
 a string is the part of it with the smallest hash. Neighbouring phrases overlap
 by one byte less than the match length, so every string of that length lies in
 exactly one phrase, and equal strings lie in phrases with equal triggers.
-Phrases are dealt into shards by trigger, where
+Only triggers that occur in two documents or more can hold a repeat, so the
+triggers alone are compared first. Phrases with a shared trigger are then dealt
+into shards by it, where
 
 * the dictionary holds each distinct phrase once,
 * the parse lists the documents in which each phrase occurs, and
@@ -12,8 +14,7 @@ Phrases are dealt into shards by trigger, where
   strings together. With the parse it gives the first document of each string.
 
 A string is a repeat in every document but those with the smallest id that hold
-it. Phrases whose trigger is unique cannot hold a repeat and are not sorted, and
-equal phrases within one piece of a task's input are settled before the shuffle.
+it. Equal phrases within one bucket of documents are settled before the shuffle.
 
 Defined cases: a null text is empty; texts shorter than the match length stay
 whole; documents with equal ids do not remove from each other, and equal rows get
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +36,12 @@ from pyspark.sql import functions as F
 from sweepforge.session import ship_package
 
 LENGTH = 50
-TRIGGER = 12
-#: Bytes of text parsed at a time, and text bytes per shard and per bucket of documents.
-PIECE, SHARD = 8 << 20, 4 << 20
+TRIGGER = 16
+#: Strings parsed at a time, and text bytes per shard and per bucket of documents.
+PIECE, SHARD = 1 << 18, 4 << 20
 LEVEL = 3
 FIRST = np.iinfo(np.int64).min
+BASE = 0x9E3779B97F4A7C15
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -69,79 +72,130 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _eights(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position, as integers."""
-    return np.ndarray(len(data) - 7, "<u8", data, 0, 1).astype(np.uint64)
+LETTERS = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def cut_phrases(data: np.ndarray, stops: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Phrases of documents that end at ``stops`` in ``data``: first string, number of strings, trigger place and hash."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    eight = _eights(data)
-    values = _mix(eight[:len(data) - TRIGGER + 1] * np.uint64(0x9E3779B97F4A7C15) ^ _mix(eight[TRIGGER - 8:]))
+@lru_cache(4)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64."""
+    x = np.full(n, base, np.uint64)
+    x[0] = 1
+    return np.multiply.accumulate(x)
+
+
+def _digests(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each range of ``data``."""
+    room = 1 << int(len(data)).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(LETTERS[data] * _powers(BASE, room)[:len(data)], out=sums[1:])
+    return _mix((sums[first + size] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), room)[first])
+
+
+def _cut(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Phrases of the strings of ``data`` that are ``valid``: see ``cut_phrases``."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, 0, 1).astype(np.uint64)
+    values = _mix(eight[:len(data) - TRIGGER + 1] * np.uint64(BASE) ^ _mix(eight[TRIGGER - 8:]))
     least = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
     width, span = length - TRIGGER + 1, 1
     while span * 2 <= width:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
-    least = np.minimum(least[:n], least[width - span:width - span + n])
-    inside = np.zeros(n + 1, np.int32)  # strings that reach over the end of a document are none
-    np.add.at(inside, np.clip(stops - length + 1, 0, n), 1)
-    np.add.at(inside, np.clip(stops, 0, n), -1)
-    valid = np.cumsum(inside[:-1]) == 0
+    least = np.minimum(least[:len(valid)], least[width - span:width - span + len(valid)])
     # Equal triggers side by side, as in a run of one letter, stay in one phrase.
     own = least >> np.uint64(32)
-    new = np.r_[True, (own[1:] != own[:-1]) | (valid[1:] != valid[:-1])]
-    first = np.flatnonzero(new)
-    count = np.diff(np.r_[first, n])
-    keep = valid[first]
-    first, count = first[keep], count[keep]
+    first = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (valid[1:] != valid[:-1])])
+    count = np.diff(np.r_[first, len(valid)])
+    first, count = first[valid[first]], count[valid[first]]
     place = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     return first, count, place - first, values[place]
 
 
-def _digests(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each range of ``data``."""
-    base = np.full(len(data) + 1, 0x9E3779B97F4A7C15 | 5, np.uint64)
-    base[0] = 1
-    power = np.multiply.accumulate(base)
-    inverse = np.uint64(pow(0x9E3779B97F4A7C15 | 5, -1, 1 << 64))
-    back = np.full(len(data) + 1, inverse, np.uint64)
-    back[0] = 1
-    back = np.multiply.accumulate(back)
-    letters = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))[data]
-    sums = np.r_[np.uint64(0), np.cumsum(letters * power[:-1], dtype=np.uint64)]
-    return _mix((sums[first + size] - sums[first]) * back[first])
-
-
-def parse_piece(data: np.ndarray, begins: np.ndarray, ids: np.ndarray, tags: np.ndarray, shift: int,
-                shards: int, length: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Rows ``shard, phrases, repeats`` for documents that lie in ``data`` from ``begins`` on."""
-    stops = np.r_[begins[1:], len(data)]
-    first, count, place, trigger = cut_phrases(data, stops[:-1], length)
-    doc = np.searchsorted(begins, first, "right") - 1
-    # The same phrase in a later document of this piece is a repeat already.
-    digest, size = _digests(data, first, count + length - 1), count
+def cut_phrases(data: np.ndarray, stops: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Phrases of the documents that end at ``stops`` in ``data``.
+
+    Gives each phrase's first string, number of strings, place of the trigger
+    and hash of the trigger. Works through the text piece by piece; a phrase may
+    be cut in two between pieces.
+    """
+    found = [(np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)]
+    for at in range(0, len(data) - length + 1, PIECE):
+        n = min(PIECE, len(data) - length + 1 - at)
+        near = stops[np.searchsorted(stops, at, "right"):np.searchsorted(stops, at + n + length)] - at
+        over = np.zeros(n + 1, np.int32)  # strings that reach over the end of a document are none
+        np.add.at(over, np.clip(near - length + 1, 0, n), 1)
+        np.add.at(over, np.clip(near, 0, n), -1)
+        first, *rest = _cut(data[at:at + n + length - 1], np.cumsum(over[:-1]) == 0, length)
+        found.append((first + at, *rest))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _parts(number: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of each value of ``number``, in order."""
+    order = np.argsort(number, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+        if len(part):
+            yield int(number[part[0]]), part
+
+
+def _shard(trigger: np.ndarray, shards: int) -> np.ndarray:
+    return (_mix(trigger) % np.uint64(shards)).astype(np.int64)
+
+
+def list_triggers(data: np.ndarray, offsets: np.ndarray, bucket: np.ndarray, shards: int, length: int) -> Iterator[tuple[int, bytes]]:
+    """Per shard the triggers of some documents, each with the buckets it occurs in and whether in several documents."""
+    first, _, _, trigger = cut_phrases(data, offsets[1:], length)
     if not len(first):
         return
+    doc = np.searchsorted(offsets, first, "right") - 1
+    order = np.lexsort((bucket[doc], trigger))
+    trigger, doc = trigger[order], doc[order]
+    group = np.flatnonzero(np.r_[True, trigger[1:] != trigger[:-1]])
+    several = np.repeat(np.minimum.reduceat(doc, group) != np.maximum.reduceat(doc, group), np.diff(np.r_[group, len(doc)]))
+    where = bucket[doc]
+    one = np.r_[True, (trigger[1:] != trigger[:-1]) | (where[1:] != where[:-1])]
+    trigger, where, several = trigger[one], where[one], several[one]
+    for shard, p in _parts(_shard(trigger, shards)):
+        yield shard, _pack(np.diff(trigger[p], prepend=np.uint64(0)), where[p].astype(np.uint32), several[p])
+
+
+def shared_triggers(blobs: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Per bucket the triggers that other documents have as well."""
+    pieces = [_unpack([b], np.uint64, np.uint32, np.bool_) for b in blobs]
+    trigger, where, several = (np.concatenate(x) for x in zip(*((np.cumsum(t, dtype=np.uint64), w, k) for t, w, k in pieces)))
+    order = np.argsort(trigger, kind="stable")
+    trigger, where, several = trigger[order], where[order].astype(np.int64), several[order]
+    same = trigger[1:] == trigger[:-1]
+    shared = several | np.r_[False, same] | np.r_[same, False]
+    trigger, where = trigger[shared], where[shared]
+    for bucket, p in _parts(where):
+        yield bucket, _pack(np.diff(trigger[p], prepend=np.uint64(0)))
+
+
+def deal_phrases(data: np.ndarray, begins: np.ndarray, ids: np.ndarray, tags: np.ndarray, shared: np.ndarray,
+                 shards: int, length: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Rows ``shard, phrases, repeats`` for the phrases with ``shared`` triggers of one bucket of documents."""
+    first, count, place, trigger = cut_phrases(data, begins[1:], length)
+    chosen = shared[np.minimum(np.searchsorted(shared, trigger), len(shared) - 1)] == trigger if len(shared) else np.zeros(len(first), bool)
+    if not chosen.any():
+        return
+    first, count, place, trigger = (x[chosen] for x in (first, count, place, trigger))
+    doc = np.searchsorted(begins, first, "right") - 1
+    size = count + length - 1
+    letters = data[_spread(first, size)]
+    begin = np.cumsum(size) - size
+    # The same phrase in a later document of this bucket is a repeat already.
+    digest = _digests(letters, begin, size)
     order = np.lexsort((ids[doc], size, digest, trigger))
     equal = np.r_[False, np.all([x[order][1:] == x[order][:-1] for x in (trigger, digest, size)], axis=0)]
     head = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
     later = np.zeros(len(order), bool)
     later[order] = ids[doc[order]] > ids[doc[order[head]]]
-    at = first - begins[doc] + (shift if len(begins) == 1 else 0)
-    shard = (_mix(trigger) % np.uint64(shards)).astype(np.int64)
-    shard[later] = doc[later] % shards
-    order = np.argsort(shard, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-        if len(part):
-            new, old = part[~later[part]], part[later[part]]
-            letters = data[_spread(first[new], count[new] + length - 1)]
-            ints = lambda x: x.astype(np.uint32)
-            yield (int(shard[part[0]]),
-                   _pack(np.diff(ids[doc[new]], prepend=0), tags[doc[new]], at[new], ints(count[new]), ints(place[new]), letters),
-                   _pack(ids[doc[old]], tags[doc[old]], at[old], count[old] + length - 1))
+    at = first - begins[doc]
+    shard = np.where(later, doc % shards, _shard(trigger, shards))
+    for number, part in _parts(shard):
+        new, old = part[~later[part]], part[later[part]]
+        yield (number, _pack(np.diff(ids[doc[new]], prepend=0), tags[doc[new]], at[new], count[new].astype(np.uint32),
+                             place[new].astype(np.uint32), letters[_spread(begin[new], size[new])]),
+               _pack(ids[doc[old]], tags[doc[old]], at[old], size[old]))
 
 
 def _sort_strings(letters: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,13 +215,6 @@ def find_repeats(blobs: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first = np.cumsum(size) - size
     if not len(first):
         return (np.empty(0, np.int64),) * 4
-    trigger = np.ndarray(len(letters) - TRIGGER + 1, f"V{TRIGGER}", letters, 0, 1)[first + place].view(f"S{TRIGGER}")
-    order = np.argsort(trigger, kind="stable")
-    fresh = np.r_[True, trigger[order][1:] != trigger[order][:-1], True]
-    shared = order[~(fresh[:-1] & fresh[1:])]
-    if not len(shared):
-        return (np.empty(0, np.int64),) * 4
-    ids, tags, at, count, first, size = (x[shared] for x in (ids, tags, at, count, first, size))
     # Dictionary: one entry for equal phrases, with the first document that the parse has for it.
     digest = _digests(letters, first, size)
     order = np.lexsort((ids, size, digest))
@@ -197,14 +244,6 @@ def _buckets(ids: np.ndarray, tags: np.ndarray, buckets: int) -> np.ndarray:
     return (_mix(ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + tags.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _by_bucket(ids: np.ndarray, tags: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket = _buckets(ids, tags, buckets)
-    order = np.argsort(bucket, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-        if len(part):
-            yield int(bucket[part[0]]), part
-
-
 def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the column ``text`` and its offsets."""
     text = batch.column("text").cast(pa.large_binary())
@@ -229,39 +268,47 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     # Text hashes are only carried along where one id has several texts.
     rows = rows.withColumn("own", F.col("tag") if twins else F.lit(0).cast("long"))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def table(names: str, *columns: list) -> pa.Table:
+        kinds = [pa.int64()] + [pa.binary()] * (len(columns) - 1)
+        return pa.table({n: pa.array(c, k) for n, c, k in zip(names.split(), columns, kinds)})
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _texts(batch)
-            ids, tags = (batch.column(c).to_numpy() for c in ("id", "own"))
-            at = 0
-            while at < len(ids):
-                to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE, "right")) - 1)
-                # A longer document is parsed in pieces that overlap by one string.
-                for shift in range(0, max(1, int(offsets[to] - offsets[at]) if to == at + 1 else 1), PIECE):
-                    stop = min(offsets[to], offsets[at] + shift + PIECE + length - 1) if to == at + 1 else offsets[to]
-                    out = [*parse_piece(data[offsets[at] + shift:stop], offsets[at:to] - offsets[at], ids[at:to], tags[at:to], shift, shards, length)]
-                    if out:
-                        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["shard", "phrases", "repeats"])
-                at = to
-
-    def search(table: pa.Table) -> pa.Table:
-        found = find_repeats(table.column("phrases").to_pylist(), length)
-        known = _unpack(table.column("repeats").to_pylist(), *[np.int64] * 4)
-        ids, tags, start, size = (np.concatenate(x) for x in zip(found, known))
-        out = [(b, _pack(ids[p], tags[p], start[p], size[p])) for b, p in _by_bucket(ids, tags, shards)]
-        return pa.table({"bucket": pa.array([b for b, _ in out], pa.int64()), "texts": pa.nulls(len(out), pa.binary()), "repeats": pa.array([r for _, r in out], pa.binary())})
+            bucket = _buckets(*(batch.column(c).to_numpy() for c in ("id", "own")), shards)
+            out = [*list_triggers(data, offsets, bucket, shards, length)]
+            yield from table("shard triggers", [s for s, _ in out], [t for _, t in out]).to_batches()
+
+    def compare(group: pa.Table) -> pa.Table:
+        out = [*shared_triggers(group.column("triggers").to_pylist())]
+        return table("bucket texts found", [b for b, _ in out], [None] * len(out), [t for _, t in out])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _texts(batch)
             ids, own, tag = (batch.column(c).to_numpy() for c in ("id", "own", "tag"))
-            out = [(b, _pack(ids[p], own[p], tag[p], np.diff(offsets)[p], data[_spread(offsets[p], np.diff(offsets)[p])])) for b, p in _by_bucket(ids, own, shards)]
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in out], pa.int64()), pa.array([t for _, t in out], pa.binary()), pa.nulls(len(out), pa.binary())], ["bucket", "texts", "repeats"])
+            size = np.diff(offsets)
+            out = [(b, _pack(ids[p], own[p], tag[p], size[p], data[_spread(offsets[p], size[p])])) for b, p in _parts(_buckets(ids, own, shards))]
+            yield from table("bucket texts found", [b for b, _ in out], [t for _, t in out], [None] * len(out)).to_batches()
+
+    def parse(group: pa.Table) -> pa.Table:
+        ids, own, _, size, letters = _unpack(group.column("texts").drop_null().to_pylist(), *[np.int64] * 4, np.uint8)
+        lists = [np.cumsum(_unpack([b], np.uint64)[0], dtype=np.uint64) for b in group.column("found").drop_null().to_pylist()]
+        shared = np.sort(np.concatenate([np.empty(0, np.uint64), *lists]))
+        out = [*deal_phrases(letters, np.r_[0, np.cumsum(size)], ids, own, shared, shards, length)]
+        return table("shard phrases repeats", *([r[i] for r in out] for i in range(3)))
+
+    def search(group: pa.Table) -> pa.Table:
+        found = find_repeats(group.column("phrases").to_pylist(), length)
+        known = _unpack(group.column("repeats").to_pylist(), *[np.int64] * 4)
+        ids, tags, start, size = (np.concatenate(x) for x in zip(found, known))
+        out = [(b, _pack(ids[p], tags[p], start[p], size[p])) for b, p in _parts(_buckets(ids, tags, shards))]
+        return table("bucket texts found", [b for b, _ in out], [None] * len(out), [r for _, r in out])
 
-    def remove(table: pa.Table) -> pa.Table:
-        blobs = lambda name: table.column(name).drop_null().to_pylist()
+    def remove(group: pa.Table) -> pa.Table:
+        blobs = lambda name: group.column(name).drop_null().to_pylist()
         ids, own, tag, size, letters = _unpack(blobs("texts"), *[np.int64] * 4, np.uint8)
-        r_ids, r_own, r_start, r_size = _unpack(blobs("repeats"), *[np.int64] * 4)
+        r_ids, r_own, r_start, r_size = _unpack(blobs("found"), *[np.int64] * 4)
         order = np.lexsort((r_start, r_own, r_ids))
         r_ids, r_own, r_start, r_stop = r_ids[order], r_own[order], r_start[order], (r_start + r_size)[order]
         edge = np.flatnonzero(np.r_[True, (r_ids[1:] != r_ids[:-1]) | (r_own[1:] != r_own[:-1]), True]) if len(order) else np.zeros(1, int)
@@ -281,9 +328,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         names = ("id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans")
         return pa.table({n: pa.array([r[k] for r in out], t) for k, (n, t) in enumerate(zip(names, kinds))})
 
-    phrases = rows.select("id", "own", "text").mapInArrow(parse, "shard long, phrases binary, repeats binary")
-    repeats = phrases.groupBy("shard").applyInArrow(search, "bucket long, texts binary, repeats binary")
-    texts = rows.mapInArrow(deal, "bucket long, texts binary, repeats binary")
+    by_bucket = "bucket long, texts binary, found binary"
+    texts = rows.mapInArrow(deal, by_bucket)
+    shared = (rows.select("id", "own", "text").mapInArrow(outline, "shard long, triggers binary")
+              .groupBy("shard").applyInArrow(compare, by_bucket))
+    repeats = (texts.unionByName(shared).groupBy("bucket").applyInArrow(parse, "shard long, phrases binary, repeats binary")
+               .groupBy("shard").applyInArrow(search, by_bucket))
     done = texts.unionByName(repeats).groupBy("bucket").applyInArrow(
         remove, "id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string, spans array<long>")
     return done.select(F.when(F.col("id") != FIRST, F.col("id")).cast(id_type).alias("doc_id"), *done.columns[1:])
