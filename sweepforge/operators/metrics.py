@@ -19,7 +19,7 @@ THRESHOLD = 0.5
 
 def clip_probability(p) -> Column:
     p = col_(p)
-    return F.when(F.isnan(p), p).otherwise(
+    return F.when(F.isnan(p) | p.isNull(), p).otherwise(
         F.least(F.greatest(p, F.lit(BCE_EPS)), F.lit(1.0 - BCE_EPS)))
 
 

@@ -456,8 +456,9 @@ def record_consistency_audit(runs: DataFrame) -> DataFrame:
     elem = F.when((be >= 1) & (be <= F.size("val_loss_history")),
                   F.try_element_at("val_loss_history", be))
     best = (be >= 1) & (be <= n) & elem.isNotNull() & (F.col("best_val_loss") == elem)
-    earliest = (~F.col("early_stopping")) | (
-        n >= F.least(F.col("epochs"), F.col("min_epochs_before_early_stop") + F.col("patience")))
+    warm = F.col("min_epochs_before_early_stop") + F.col("patience")
+    known = F.col("early_stopping").isNotNull() & n.isNotNull() & F.col("epochs").isNotNull() & warm.isNotNull()
+    earliest = known & (~F.col("early_stopping") | (n >= F.least(F.col("epochs"), warm)))
     return cur.select(
         "run_id",
         F.coalesce(lengths, F.lit(False)).alias("lengths_ok"),

@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 SEED = 42
 CLASSES = [0, 1]
 # Surveys before this instant are the fitting rows of standardize_features.
-TRAINING_CUTOFF = "2026-05-01 00:00:00"
+TRAINING_CUTOFF = "2026-05-01 00:00:00+00:00"
 
 
 def job_dir(spark: SparkSession, job: str, root: str, unique: bool = True) -> str:
@@ -68,9 +68,10 @@ def ingest_samples(raw: DataFrame, key: str, features: list[str], target: str,
                    classes: list[int] | None, out_dir: str) -> tuple[DataFrame, dict]:
     """Validate delivered rows, quarantine invalid ones, write the clean table once.
 
-    Redeliveries (equal key) count once.  The clean table is written only
-    when ``out_dir/clean`` does not exist yet; the quarantine table and a
-    row-count report are written next to it.  Returns the clean table as
+    Redeliveries (equal key) count once.  The clean table is written last, and
+    only when no finished one is in ``out_dir/clean``, so an interrupted call is
+    made good by the next; the quarantine table and a row-count report are
+    written next to it.  Returns the clean table as
     stored and the report.
     """
     spark = raw.sparkSession
@@ -81,11 +82,11 @@ def ingest_samples(raw: DataFrame, key: str, features: list[str], target: str,
                          F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad")).collect()[0]
     report = {"rows_read": raw.count(), "distinct_keys": counts["rows"],
               "quarantined": counts["bad"], "written": counts["rows"] - counts["bad"]}
-    if not path_exists(spark, clean_path):
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("ignore").parquet(
-            clean_path)
+    if not path_exists(spark, f"{clean_path}/_SUCCESS"):
         checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             quarantine_path)
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
+            clean_path)
     else:
         report["written"] = 0
     checked.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import runs as R
+from ..session import work_path
 from ..sources.tables import read_table
 
 
@@ -99,12 +100,12 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def record_consistency_audit(spark: SparkSession, root: str,
                              review_path: str | None = None) -> DataFrame:
-    """Audit every current record; failing runs go to a review table when asked."""
+    """Audit every current record and write the failing runs to a review table."""
     audit = R.record_consistency_audit(_runs(spark, root))
-    if review_path:
-        failing = audit.where(~(F.col("lengths_ok") & F.col("stop_flag_ok")
-                                & F.col("best_ok") & F.col("earliest_stop_ok")))
-        failing.write.mode("overwrite").parquet(review_path)
+    failing = audit.where(~(F.col("lengths_ok") & F.col("stop_flag_ok")
+                            & F.col("best_ok") & F.col("earliest_stop_ok")))
+    failing.write.mode("overwrite").parquet(
+        review_path or work_path(spark, "jobs", "runs_to_review", unique=True))
     return audit
 
 

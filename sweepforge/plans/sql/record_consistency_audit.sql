@@ -10,7 +10,9 @@ SELECT run_id,
            AND best_epoch <= len(val_loss_history)
            AND val_loss_history[best_epoch] IS NOT NULL
            AND best_val_loss = val_loss_history[best_epoch], false) AS best_ok,
-  coalesce(NOT early_stopping
-           OR epochs_ran >= least(epochs, min_epochs_before_early_stop + patience),
+  coalesce(early_stopping IS NOT NULL
+           AND epochs_ran + epochs + min_epochs_before_early_stop + patience IS NOT NULL
+           AND (NOT early_stopping
+                OR epochs_ran >= least(epochs, min_epochs_before_early_stop + patience)),
            false) AS earliest_stop_ok
 FROM cur

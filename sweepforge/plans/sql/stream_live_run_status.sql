@@ -3,8 +3,8 @@ WITH {{winners}},
 s AS (
   SELECT run_id, max(epoch)::INTEGER AS last_epoch,
          min(val_loss) FILTER (WHERE val_loss IS NOT NULL AND isfinite(val_loss)) AS best_val_loss,
-         bool_or(NOT coalesce(isfinite(train_loss), false)
-                 OR NOT coalesce(isfinite(val_loss), false)) AS diverged
+         bool_or(coalesce(NOT isfinite(train_loss), false)
+                 OR coalesce(NOT isfinite(val_loss), false)) AS diverged
   FROM w GROUP BY run_id
 ),
 a AS (

@@ -86,16 +86,43 @@ def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
     return current_records(merged)
 
 
+def merge_late(records: DataFrame, table: str) -> int:
+    """Merge records of committed days that arrived after their day was merged.
+
+    Only records that win against the stored one of their run are written.
+    Returns their number.
+    """
+    spark = records.sparkSession
+    days = committed_days(spark, table)
+    if not days:
+        return 0
+    known = current_records(records.where(utc_date("finished_at").cast("string").isin(*days)))
+    stored = read_current(spark, table, records.schema).select(
+        F.col("run_id").alias("_run"), F.struct("finished_at", "test_metric").alias("_stored"))
+    newer = F.col("_run").isNull() | (F.struct("finished_at", "test_metric") > F.col("_stored"))
+    late = known.join(stored, F.col("run_id") == F.col("_run"), "left").where(newer) \
+        .select(*records.columns)
+    name = f"delta-late-{uuid.uuid4().hex[:8]}"
+    late.write.parquet(f"{table}/{name}")
+    n = spark.read.schema(records.schema).parquet(f"{table}/{name}").count()
+    if n:
+        write_marker(spark, f"{table}/{_MARK}{name}", name)
+    return n
+
+
 def upsert_daily(records: DataFrame, table: str, stop_after: int | None = None,
                  days_per_job: int | None = None) -> int:
     """Merge every not yet committed day of ``records`` into ``table``, in date order.
 
+    Records that came late for a committed day are merged first.
+
     Pending days are merged ``days_per_job`` at a time (all at once by
     default) and committed after each job, so a restart resumes at the first
     uncommitted day.  Returns the number of days merged by this call;
     ``stop_after`` stops after that many days (used to exercise restarts).
     """
     spark = records.sparkSession
+    merge_late(records, table)
     done = committed_days(spark, table)
     pending = [d for d in batch_days(records) if d.isoformat() not in done]
     if stop_after is not None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import epoch_log as E
+from ..session import ship_package
 from ..sources.tables import EPOCH_LOG
 from .changelog import read_log, run_available, write_batch
 
@@ -179,6 +180,7 @@ def run_stop_monitor(spark: SparkSession, source: str, out: str, configs: DataFr
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    ship_package(spark)
     settings = stop_settings(configs)
     rows = (epoch_log_stream(spark, source, files_per_trigger)
             .select("run_id", "config_id", "epoch", "attempt", "val_loss", "train_loss")

@@ -153,6 +153,12 @@ def test_upsert_resumes_and_replays(spark, sf001):
     want = current_records(records)
     cols = ["run_id", "finished_at", "test_metric", "epochs_ran"]
     assert_same_rows(got.select(*cols).collect(), _rows(want.select(*cols)), cols)
+    late = records.limit(1).withColumns({"run_id": F.lit(10**9).cast("long"), "test_metric": F.lit(0.25)})
+    assert run_store.upsert_daily(records.unionByName(late), table) == 0
+    stored = run_store.read_current(spark, table, RUN_RECORDS).where("run_id = 1000000000").collect()
+    assert [r.test_metric for r in stored] == [0.25]
+    assert run_store.merge_late(records.unionByName(late), table) == 0
+    want = current_records(records.unionByName(late))
     day = run_store.batch_days(records)[0]
     run_store.merge_batch(records, table, day)
     again = run_store.read_current(spark, table, RUN_RECORDS)
