@@ -41,6 +41,8 @@ TRIGGER = 16
 PIECE, SHARD = 1 << 18, 4 << 20
 LEVEL = 3
 FIRST = np.iinfo(np.int64).min
+#: Fields of a packed bucket of texts: ids, tags, text hashes, sizes, letters and carried columns.
+TEXTS = (np.int64,) * 4 + (np.uint8,) * 2
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -252,16 +254,28 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(text.buffers()[2] or b"", np.uint8), offsets
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def _write(table: pa.Table) -> np.ndarray:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    return np.frombuffer(sink.getvalue(), np.uint8)
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs``: ``doc_id, text_hash, n_bytes, n_removed, n_spans, kept_sha256, kept, spans``.
 
     ``kept`` is the text of the remaining bytes, without characters that lost
     some of theirs; ``spans`` has the removed runs as alternating start and end.
+    The columns ``carry`` of ``docs`` travel with the text and come back as
+    ``carried_0``, ``carried_1`` and so on.
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(FIRST)).alias("id"),
-                       F.xxhash64(F.col(text)).alias("tag"), F.coalesce(text, F.lit("")).alias("text"))
+                       F.xxhash64(F.col(text)).alias("tag"), F.coalesce(text, F.lit("")).alias("text"),
+                       *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
+    carried = rows.columns[3:]
     size, twins = rows.groupBy("id").agg(F.sum(F.octet_length("text")).alias("size"), F.min("tag").alias("a"), F.max("tag").alias("b")) \
         .agg(F.sum("size"), F.count(F.when(F.col("a") != F.col("b"), 1))).first()
     shards = (size or 0) // SHARD + 1
@@ -288,11 +302,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             data, offsets = _texts(batch)
             ids, own, tag = (batch.column(c).to_numpy() for c in ("id", "own", "tag"))
             size = np.diff(offsets)
-            out = [(b, _pack(ids[p], own[p], tag[p], size[p], data[_spread(offsets[p], size[p])])) for b, p in _parts(_buckets(ids, own, shards))]
+            rest = pa.table({c: batch.column(c) for c in carried})
+            out = [(b, _pack(ids[p], own[p], tag[p], size[p], data[_spread(offsets[p], size[p])],
+                             _write(rest.take(p)) if carried else np.empty(0, np.uint8))) for b, p in _parts(_buckets(ids, own, shards))]
             yield from table("bucket texts found", [b for b, _ in out], [t for _, t in out], [None] * len(out)).to_batches()
 
     def parse(group: pa.Table) -> pa.Table:
-        ids, own, _, size, letters = _unpack(group.column("texts").drop_null().to_pylist(), *[np.int64] * 4, np.uint8)
+        ids, own, _, size, letters, _ = _unpack(group.column("texts").drop_null().to_pylist(), *TEXTS)
         lists = [np.cumsum(_unpack([b], np.uint64)[0], dtype=np.uint64) for b in group.column("found").drop_null().to_pylist()]
         shared = np.sort(np.concatenate([np.empty(0, np.uint64), *lists]))
         out = [*deal_phrases(letters, np.r_[0, np.cumsum(size)], ids, own, shared, shards, length)]
@@ -307,7 +323,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def remove(group: pa.Table) -> pa.Table:
         blobs = lambda name: group.column(name).drop_null().to_pylist()
-        ids, own, tag, size, letters = _unpack(blobs("texts"), *[np.int64] * 4, np.uint8)
+        pieces = [_unpack([b], *TEXTS) for b in blobs("texts")] or [_unpack([], *TEXTS)]
+        ids, own, tag, size, letters = (np.concatenate(x) for x in [*zip(*pieces)][:5])
+        rest = pa.concat_tables([pa.ipc.open_stream(pa.py_buffer(x[5].tobytes())).read_all() for x in pieces if len(x[5])]) if carried and len(ids) else None
         r_ids, r_own, r_start, r_size = _unpack(blobs("found"), *[np.int64] * 4)
         order = np.lexsort((r_start, r_own, r_ids))
         r_ids, r_own, r_start, r_stop = r_ids[order], r_own[order], r_start[order], (r_start + r_size)[order]
@@ -326,7 +344,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             at += n
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64()))
         names = ("id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans")
-        return pa.table({n: pa.array([r[k] for r in out], t) for k, (n, t) in enumerate(zip(names, kinds))})
+        made = {n: pa.array([r[k] for r in out], t) for k, (n, t) in enumerate(zip(names, kinds))}
+        return pa.table(made | {c: rest.column(c) for c in carried} if rest is not None else made)
 
     by_bucket = "bucket long, texts binary, found binary"
     texts = rows.mapInArrow(deal, by_bucket)
@@ -335,7 +354,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     repeats = (texts.unionByName(shared).groupBy("bucket").applyInArrow(parse, "shard long, phrases binary, repeats binary")
                .groupBy("shard").applyInArrow(search, by_bucket))
     done = texts.unionByName(repeats).groupBy("bucket").applyInArrow(
-        remove, "id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string, spans array<long>")
+        remove, "id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string, spans array<long>"
+        + "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in carried))
     return done.select(F.when(F.col("id") != FIRST, F.col("id")).cast(id_type).alias("doc_id"), *done.columns[1:])
 
 
@@ -346,10 +366,10 @@ def repeats_report(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with repeats cut from ``text``; rows of which nothing is left are dropped."""
-    kept = (remove_repeats(docs, key, text, length).where("n_removed > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept"))
-            .dropDuplicates(["_id", "_hash"]))
-    same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash"))
-    cut = F.when(F.col("_hash").isNull(), F.col(text)).otherwise(F.col("_kept"))
-    return (docs.join(kept, same, "left").withColumn(text, cut)
-            .where(F.col("_hash").isNull() | (F.length(text) > 0)).select(*docs.columns))
+    others = tuple(c for c in docs.columns if c != text)
+    done = remove_repeats(docs, key, text, length, others)
+    # A null text comes back as an empty one with the hash of null.
+    cut = F.when(F.col("text_hash") != F.xxhash64(F.lit(None).cast("string")), F.col("kept"))
+    back = {c: F.col(f"carried_{i}") for i, c in enumerate(others)} | {text: cut}
+    return (done.where((F.col("n_removed") == 0) | (F.length("kept") > 0))
+            .select(*[back[c].alias(c) for c in docs.columns]))
