@@ -58,15 +58,21 @@ def metric_by_run(rows: DataFrame, name: str, term: Column) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.avg(term).alias(name)))
 
 
-def heldout_evaluation(rows: DataFrame) -> DataFrame:
-    """Loss and task metric per (run_id, split); needs a ``task`` column."""
-    cls = F.col("task") == "classification"
+def heldout_evaluation(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Loss and task metric per (run_id, split), with ``tasks`` giving each run's task.
+
+    Both tasks' figures are averaged first and the run's own are picked after
+    the join, so the join sees one row per run and split, never the predictions.
+    """
     y, p = F.col("y_true"), F.col("y_pred")
-    loss = F.when(cls, bce_term(y, p)).otherwise(squared_error(y, p))
-    metric = F.when(cls, correct(y, p)).otherwise(absolute_error(y, p))
-    return (rows.groupBy("run_id", "split", "task")
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("loss"),
-                 F.avg(metric).alias("metric")))
+    per_split = rows.groupBy("run_id", "split").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(bce_term(y, p)).alias("bce"),
+        F.avg(correct(y, p)).alias("accuracy"), F.avg(squared_error(y, p)).alias("mse"),
+        F.avg(absolute_error(y, p)).alias("mae"))
+    cls = F.col("task") == "classification"
+    return per_split.join(tasks, "run_id").select(
+        "run_id", "split", "task", "rows", F.when(cls, F.col("bce")).otherwise(F.col("mse")).alias("loss"),
+        F.when(cls, F.col("accuracy")).otherwise(F.col("mae")).alias("metric"))
 
 
 def split_quality(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:

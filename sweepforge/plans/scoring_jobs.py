@@ -113,11 +113,17 @@ def _predictions(spark, root):
     return M.scored_rows(read_table(spark, root, "predictions"))
 
 
-def _classification_rows(spark, root):
+def _run_tasks(spark, root):
     runs = read_table(spark, root, "run_records").select("run_id", "config_id").distinct()
     tasks = R.config_tasks(read_table(spark, root, "experiment_configs"))
-    cls = runs.join(tasks, "config_id").where(F.col("task") == "classification").select("run_id")
-    return _predictions(spark, root).join(cls.distinct(), "run_id", "left_semi")
+    return runs.join(tasks, "config_id").select("run_id", "task").distinct()
+
+
+def _classification_metric(spark, root, name, term):
+    """A metric of the classification runs; joined after averaging, so a run with very
+    many predictions takes part as one row per split."""
+    runs = _run_tasks(spark, root).where(F.col("task") == "classification").select("run_id")
+    return M.metric_by_run(_predictions(spark, root), name, term).join(runs, "run_id")
 
 
 def mse_by_run(spark: SparkSession, root: str) -> DataFrame:
@@ -131,21 +137,15 @@ def mae_by_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bce_by_run(spark: SparkSession, root: str) -> DataFrame:
-    return M.metric_by_run(_classification_rows(spark, root), "bce",
-                           M.bce_term("y_true", "y_pred"))
+    return _classification_metric(spark, root, "bce", M.bce_term("y_true", "y_pred"))
 
 
 def accuracy_by_run(spark: SparkSession, root: str) -> DataFrame:
-    return M.metric_by_run(_classification_rows(spark, root), "accuracy",
-                           M.correct("y_true", "y_pred"))
+    return _classification_metric(spark, root, "accuracy", M.correct("y_true", "y_pred"))
 
 
 def heldout_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    runs = read_table(spark, root, "run_records").select("run_id", "config_id").distinct()
-    tasks = R.config_tasks(read_table(spark, root, "experiment_configs"))
-    run_task = runs.join(tasks, "config_id").select("run_id", "task").distinct()
-    rows = _predictions(spark, root).join(run_task, "run_id")
-    return M.heldout_evaluation(rows).select("run_id", "split", "task", "rows", "loss", "metric")
+    return M.heldout_evaluation(_predictions(spark, root), _run_tasks(spark, root))
 
 
 def model_quality_by_split(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +193,8 @@ def checkpoint_drift(spark: SparkSession, root: str) -> DataFrame:
     the task's features to one output; such runs get NULL checkpoint
     figures.
 
-    Models are one row per run, joined to the test rows by ``run_id`` and
+    Models are one row per run, joined by ``run_id`` once the test rows have
+    their features, so weights never travel with the samples, and
     evaluated per row in generated code; adaptive execution broadcasts the
     model table only when its measured size is small.
     """
@@ -223,9 +224,9 @@ def checkpoint_drift(spark: SparkSession, root: str) -> DataFrame:
     p = F.when(F.col("fits"), forward(x, F.col("layers"), F.col("acts")))
     cls = F.col("task") == F.lit("classification")
     y, q = F.col("y_true"), F.col("y_pred")
-    scored = (tests.join(runs.select("run_id", "task", "scaled", "fits", "layers", "acts"),
-                         "run_id")
+    scored = (tests.join(runs.select("run_id", "task"), "run_id")
               .join(_task_samples(spark, root), ["task", "sample_id"])
+              .join(runs.select("run_id", "scaled", "fits", "layers", "acts"), "run_id")
               .select("run_id", "y_true", "y_pred", "task", p.alias("p")))
     pc = F.col("p")
     per_run = scored.groupBy("run_id").agg(
