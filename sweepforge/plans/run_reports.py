@@ -134,12 +134,14 @@ def analyze_runs_report(spark: SparkSession, root: str, out_dir: str | None = No
     return summary
 
 
-def compare_matched_runs_report(spark: SparkSession, root: str) -> DataFrame:
-    """Matched runs of all three factors with curves summarised and verdicts.
+def compare_matched_runs_report(spark: SparkSession, root: str, config_id: int | None = None
+                                ) -> DataFrame:
+    """Matched runs of all three factors with their curves and verdicts.
 
     One row per run in a matched group of any factor: the factor, the group
-    completeness, position, convergence and final losses, and, for paired
-    factors, the verdict of the pair the run belongs to.
+    completeness, position, convergence and final losses, for paired factors
+    the verdict of the pair the run belongs to, and the run's loss per epoch
+    (``train_curve``, ``val_curve``).  ``config_id`` asks for one setting only.
     """
     runs = _runs(spark, root)
     parts = []
@@ -155,4 +157,9 @@ def compare_matched_runs_report(spark: SparkSession, root: str) -> DataFrame:
                       "train_winner", "val_winner")
              .unionByName(v.select("factor", F.col("second_run_id").alias("run_id"),
                                    "conv_winner", "train_winner", "val_winner")))
-    return lined.join(sides, ["factor", "run_id"], "left")
+    if config_id is not None:
+        lined = lined.where(F.col("config_id") == F.lit(config_id))
+    curves = R.current_records(runs, ["train_loss_history", "val_loss_history"]).select(
+        "run_id", F.col("train_loss_history").alias("train_curve"),
+        F.col("val_loss_history").alias("val_curve"))
+    return lined.join(sides, ["factor", "run_id"], "left").join(curves, "run_id", "left")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..operators import ordering as O
 from ..operators import training as TR
-from ..operators.scoring import Network
 from ..sources.tables import BANKNOTE_FEATURES, BUILDING_FEATURES
 from .prepare import job_dir, prepared_classification, prepared_regression
 from .scoring_jobs import fixed_network, scored_scans
@@ -79,11 +78,10 @@ def history_df(spark: SparkSession, results) -> DataFrame:
 
 def fit_on_prepared(prepared: DataFrame, key: str, features: list[str], specs,
                     shards: int | None = None):
-    prepared = prepared.persist()
+    """Train ``specs`` on the split ``train`` with validation on ``val``."""
     train = prepared.where(F.col("split") == "train")
     val = prepared.where(F.col("split") == "val")
-    results = TR.fit_runs(train, val, features, key, specs, shards=shards)
-    return results
+    return TR.fit_runs(train, val, features, key, specs, shards=shards)
 
 
 def split_report(spark: SparkSession, prepared: DataFrame, features: list[str], result,
@@ -143,23 +141,33 @@ def sharded_training(spark: SparkSession, root: str, shards: int = 4) -> DataFra
     return rep.withColumn("shards", F.lit(shards))
 
 
-def fit_with_history(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the first architecture of the first valid classification config and
-    return its per-epoch history (train loss, val loss, val accuracy)."""
-    from .sweep import valid_grid
-    grid = valid_grid(spark, root).where(F.col("task") == "classification")
-    first = grid.orderBy("config_id", "grid_pos").limit(1).collect()
-    if not first:
-        return spark.createDataFrame(
-            [], "run int, epoch int, train_loss double, val_loss double, val_metric double")
-    g = first[0]
-    from .sweep import spec_from_grid_row
-    spec = spec_from_grid_row(g, 0)
-    b = prepared_classification(spark, root, dedupe=g["preprocessing_enabled"],
-                                scale=g["preprocessing_enabled"] and g["scale_features"])
-    result = fit_on_prepared(b["prepared"], "scan_id", BANKNOTE_FEATURES, [spec])[0]
-    return history_df(spark, [result])
-
-
-def network_of(result) -> Network:
-    return Network(result.weights, result.spec.activations)
+def fit_with_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the first grid point of each task's first valid config on all its samples.
+
+    Returns the per-epoch history: train loss, validation loss and accuracy
+    (classification) or absolute error (regression).  The trained weights are
+    written to ``weights`` under ``out_dir`` (task, layer, i, j, weight).
+    """
+    from .sweep import spec_from_grid_row, valid_grid
+    out_dir = out_dir or job_dir(spark, "fit_with_history", root)
+    grid = valid_grid(spark, root)
+    history, weights = [], []
+    for task, prepare, key, feats in (
+            ("classification", prepared_classification, "scan_id", BANKNOTE_FEATURES),
+            ("regression", prepared_regression, "building_id", BUILDING_FEATURES)):
+        for g in (grid.where(F.col("task") == task).orderBy("config_id", "grid_pos")
+                  .limit(1).collect()):
+            prepared = prepare(spark, root, dedupe=g["preprocessing_enabled"],
+                               scale=g["preprocessing_enabled"] and g["scale_features"])["prepared"]
+            prepared = prepared.persist()
+            result = fit_on_prepared(prepared, key, feats, [spec_from_grid_row(g, 0)])[0]
+            prepared.unpersist()
+            history += [(task, e + 1, float(a), float(b), float(c)) for e, (a, b, c) in enumerate(
+                zip(result.train_loss, result.val_loss, result.val_metric))]
+            weights += [(task, k, int(i), int(j), float(w[i, j]))
+                        for k, w in enumerate(result.weights)
+                        for i in range(w.shape[0]) for j in range(w.shape[1])]
+    spark.createDataFrame(weights, "task string, layer int, i int, j int, weight double") \
+        .write.mode("overwrite").parquet(f"{out_dir}/weights")
+    return spark.createDataFrame(
+        history, "task string, epoch int, train_loss double, val_loss double, val_metric double")

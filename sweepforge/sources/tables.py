@@ -109,12 +109,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` from folder ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-              **options) -> DataFrame:
-    """Scan any file or folder holding table ``name`` in ``fmt``."""
-    reader = spark.read.schema(SCHEMAS[name])
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.format(fmt).load(path)
