@@ -260,34 +260,3 @@ def unstack(weights, state, i: int, optimizer: str):
     if optimizer == "adabelief":
         st["t"] = int(round(float(state["t"][i])))
     return ws, st
-
-
-# ------------------------------------------- Spark-compatible row hashing
-#
-# xxHash64 of one 64-bit integer, as Spark's ``xxhash64`` hashes a BIGINT
-# column with the running hash as seed (public xxHash64 constants).
-
-PRIME64_1 = np.uint64(0x9E3779B185EBCA87)
-PRIME64_2 = np.uint64(0xC2B2AE3D27D4EB4F)
-PRIME64_3 = np.uint64(0x165667B19E3779F9)
-PRIME64_4 = np.uint64(0x85EBCA77C2B2AE63)
-PRIME64_5 = np.uint64(0x27D4EB2F165667C5)
-
-
-def _rotl(x, r: int):
-    return (x << np.uint64(r)) | (x >> np.uint64(64 - r))
-
-
-def hash_long(keys: np.ndarray, seed: int) -> np.ndarray:
-    """Signed xxHash64 of each int64 key with a (signed) 64-bit seed."""
-    with np.errstate(over="ignore"):
-        k = keys.astype(np.int64).view(np.uint64)
-        h = np.uint64(seed & 0xFFFFFFFFFFFFFFFF) + PRIME64_5 + np.uint64(8)
-        h = h ^ (_rotl(k * PRIME64_2, 31) * PRIME64_1)
-        h = _rotl(h, 27) * PRIME64_1 + PRIME64_4
-        h = h ^ (h >> np.uint64(33))
-        h = h * PRIME64_2
-        h = h ^ (h >> np.uint64(29))
-        h = h * PRIME64_3
-        h = h ^ (h >> np.uint64(32))
-    return h.view(np.int64)

@@ -324,6 +324,78 @@ def matched_comparison(runs: DataFrame, factor: str, values: list | None = None,
     return out
 
 
+def matched_groups(runs: DataFrame) -> DataFrame:
+    """Every complete matched group of any factor, found in one aggregate.
+
+    One row per group: ``factor``, the settings its runs share (the factor's
+    own column is NULL) and ``members``, their run ids in listing order.
+    """
+    cur = canonicalize(current_records(runs, GRID_TAGS))
+    sides = []
+    for factor, values in MATCH_VALUES.items():
+        place = F.array_position(F.array(*map(F.lit, values)), F.col(factor)).cast("int")
+        fixed = [(F.col(c) if c in MATCH_GROUPS[factor] else F.lit(None).cast(cur.schema[c].dataType)).alias(c)
+                 for c in ("config_id", "batch", *MATCH_VALUES)]
+        sides.append(F.struct(F.lit(factor).alias("factor"), F.lit(len(values)).alias("size"),
+                              place.alias("position"), *fixed))
+    most = max(map(len, MATCH_VALUES.values()))
+    at = [F.col("position") == i for i in range(1, most + 1)]
+    groups = (cur.select("run_id", F.explode(F.array(*sides)).alias("_s")).select("run_id", "_s.*")
+              .where(F.col("position") > 0)
+              .groupBy("factor", "size", "config_id", "batch", *MATCH_VALUES)
+              .agg(*[F.count(F.when(c, 1)).alias(f"_n{i}") for i, c in enumerate(at)],
+                   *[F.max(F.when(c, F.col("run_id"))).alias(f"_r{i}") for i, c in enumerate(at)]))
+    once = [F.col(f"_n{i}") == (F.col("size") > i).cast("int") for i in range(most)]
+    members = F.slice(F.array(*[F.col(f"_r{i}") for i in range(most)]), F.lit(1), F.col("size"))
+    return groups.where(F.forall(F.array(*once), lambda x: x)).select(
+        "factor", "config_id", "batch", *MATCH_VALUES, members.alias("members"))
+
+
+def matched_curves(runs: DataFrame, factor: str | None = None,
+                   setting: dict | None = None) -> DataFrame:
+    """Loss curves of runs that differ in one factor only, one row per run and epoch.
+
+    ``factor`` and ``setting`` (a value for each of the factor's fixed
+    columns) ask for one comparison; ``ValueError`` if it isn't complete.
+    ``end_epoch`` is the length of the training history; a loss past the end
+    of its history is NULL.
+    """
+    groups = matched_groups(runs)
+    if factor is not None:
+        fixed = MATCH_GROUPS[factor]
+        if set(setting or {}) != set(fixed):
+            raise ValueError(f"a comparison by {factor} needs a value for each of {fixed}")
+        groups = groups.where(F.col("factor") == factor)
+        for column, value in setting.items():
+            groups = groups.where(F.col(column) == F.lit(value))
+        if groups.isEmpty():
+            raise ValueError(f"no complete comparison by {factor} at {setting}")
+    lined = groups.select("factor", F.col("members")[0].alias("first_run_id"),
+                          F.posexplode("members").alias("_p", "run_id"))
+    curves = current_records(runs, ["train_loss_history", "val_loss_history"])
+    length = lambda c: F.coalesce(F.array_size(c), F.lit(0))
+    train, val = F.col("train_loss_history"), F.col("val_loss_history")
+    longest = F.greatest(length(train), length(val))
+    return (lined.join(curves, "run_id").where(longest > 0)
+            .select("factor", "first_run_id", "run_id", (F.col("_p") + 1).alias("position"),
+                    train, val, F.explode(F.sequence(F.lit(1), longest)).alias("epoch"))
+            .select("factor", "first_run_id", "run_id", "position", "epoch",
+                    F.get(train, F.col("epoch") - 1).alias("train_loss"),
+                    F.get(val, F.col("epoch") - 1).alias("val_loss"),
+                    length(train).alias("end_epoch")))
+
+
+def missing_runs(grid: DataFrame, runs: DataFrame) -> DataFrame:
+    """Grid points without a run of finite ``test_metric``, and how many runs failed there."""
+    point = ["config_id", "architecture", "optimizer", "learning_rate", "batch"]
+    tried = (canonicalize(current_records(runs, GRID_TAGS)).groupBy(*point)
+             .agg(F.count(F.lit(1)).alias("failed_runs"),
+                  F.count(F.when(is_finite("test_metric"), 1)).alias("_usable")))
+    return (grid.join(tried, point, "left").where(F.coalesce("_usable", F.lit(0)) == 0)
+            .select("config_id", "grid_pos", "problem_name", "architecture", "optimizer",
+                    "learning_rate", "batch", F.coalesce("failed_runs", F.lit(0)).alias("failed_runs")))
+
+
 def _winner(a: Column, b: Column) -> Column:
     bad = a.isNull() | b.isNull() | F.isnan(a.cast("double")) | F.isnan(b.cast("double"))
     return (F.when(bad, F.lit("tie")).when(a < b, F.lit("first"))

@@ -80,6 +80,10 @@ JOBS = {
     "matched_optimizer_comparison": run_reports.matched_optimizer_comparison,
     "matched_depth_comparison": run_reports.matched_depth_comparison,
     "matched_learning_rate_comparison": run_reports.matched_learning_rate_comparison,
+    "matched_run_curves": run_reports.matched_run_curves,
+    "plan_missing_runs": sweep.plan_missing_runs,
+    "training_time_report": log_jobs.training_time_report,
+    "choose_decision_threshold": scoring_jobs.choose_decision_threshold,
     "pairwise_verdicts": run_reports.pairwise_verdicts,
     "sweep_totals": run_reports.sweep_totals,
     "sweep_convergence_by_config": run_reports.sweep_convergence_by_config,

@@ -85,6 +85,12 @@ def pairwise_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return R.pairwise_verdicts(_runs(spark, root))
 
 
+def matched_run_curves(spark: SparkSession, root: str, factor: str | None = None,
+                       setting: dict | None = None) -> DataFrame:
+    """Loss curves of matched runs side by side, for one comparison or for all."""
+    return R.matched_curves(_runs(spark, root), factor, setting)
+
+
 def sweep_totals(spark: SparkSession, root: str) -> DataFrame:
     return R.sweep_totals(_runs(spark, root))
 

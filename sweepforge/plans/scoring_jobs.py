@@ -148,6 +148,14 @@ def heldout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return M.heldout_evaluation(_predictions(spark, root), _run_tasks(spark, root))
 
 
+def choose_decision_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Each classifier's best threshold on validation rows, and what it gains on test rows."""
+    current = R.current_records(read_table(spark, root, "run_records"), ["config_id"])
+    tasks = R.config_tasks(read_table(spark, root, "experiment_configs"))
+    classifiers = current.join(tasks.where(F.col("task") == "classification"), "config_id").select("run_id")
+    return M.best_thresholds(_predictions(spark, root)).join(classifiers, "run_id", "left_semi")
+
+
 def model_quality_by_split(spark: SparkSession, root: str) -> DataFrame:
     """Prepare the classification samples, score with the fixed model, evaluate per split."""
     prep = prepared_classification(spark, root)["prepared"]

@@ -77,7 +77,7 @@ def history_df(spark: SparkSession, results) -> DataFrame:
 
 
 def fit_on_prepared(prepared: DataFrame, key: str, features: list[str], specs,
-                    shards: int | None = None):
+                    shards: int = TR.SHARDS):
     """Train ``specs`` on the split ``train`` with validation on ``val``."""
     train = prepared.where(F.col("split") == "train")
     val = prepared.where(F.col("split") == "val")
@@ -98,7 +98,7 @@ def split_report(spark: SparkSession, prepared: DataFrame, features: list[str],
     return rep
 
 
-def _train_best(spark, root, task, out_dir=None, shards=None):
+def _train_best(spark, root, task, out_dir=None, shards=TR.SHARDS):
     if task == "classification":
         b = prepared_classification(spark, root)
         key, feats, loss, out_act = "scan_id", BANKNOTE_FEATURES, "bce", "sigmoid"

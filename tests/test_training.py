@@ -118,7 +118,7 @@ def test_minibatch_fit_matches_sequential_reference(spark):
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        res = TR.fit_runs(train.repartition(4), val, FEATS, "k", [spec])[0]
+        res = TR.fit_runs(train.repartition(4), val, FEATS, "k", [spec], shards=1)[0]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     ws, ht, hv = _reference_fit(spark, train, x, y, xv, yv, spec, 4)
@@ -137,7 +137,7 @@ def test_runs_sharing_a_pass_equal_runs_alone(spark):
                    learning_rate=0.1, batch_size=16, epochs=3)
     b = TR.RunSpec(run=1, sizes=[4, 6, 1], activations=["sigmoid", "sigmoid"],
                    optimizer="momentum", learning_rate=0.05, batch_size=7, epochs=2)
-    together = TR.fit_runs(train, val, FEATS, "k", [a, b], groups=2)
+    together = TR.fit_runs(train, val, FEATS, "k", [a, b])
     alone = TR.fit_runs(train, val, FEATS, "k", [b])[0]
     assert together[1].epochs_ran == 2
     np.testing.assert_allclose(together[1].val_loss, alone.val_loss, rtol=1e-12)
@@ -155,20 +155,36 @@ def test_sharded_training_is_deterministic(spark):
     assert all(math.isfinite(v) for v in r1.val_loss)
 
 
-def test_shard_count_follows_row_count(spark, monkeypatch):
-    x, y = _rows(25, 9)
-    train = _df(spark, x, y)
-    assert TR.shards_for(train, rows_per_shard=10) == 3
-    assert TR.shards_for(train, rows_per_shard=25) == 1
-    assert TR.shards_for(train.limit(0), rows_per_shard=10) == 1
+def test_two_shards_average_what_each_learns_alone(spark):
+    """One epoch by hand: both shards step from the same start, then average by rows."""
+    x, y = _rows(31, 9)
     xv, yv = _rows(10, 10)
-    val = _df(spark, xv, yv, start=1000)
+    train, val = _df(spark, x, y), _df(spark, xv, yv, start=1000)
     spec = TR.RunSpec(run=0, sizes=[4, 3, 1], activations=["tanh", "sigmoid"],
-                      learning_rate=0.1, batch_size=4, epochs=2)
-    monkeypatch.setattr(TR, "ROWS_PER_SHARD", 10)
-    auto = TR.fit_runs(train, val, FEATS, "k", [spec])[0]
-    three = TR.fit_runs(train, val, FEATS, "k", [spec], shards=3)[0]
-    np.testing.assert_allclose(auto.val_loss, three.val_loss, rtol=1e-12)
+                      learning_rate=0.1, batch_size=4, epochs=1)
+    got = TR.fit_runs(train, val, FEATS, "k", [spec])[0]
+    shard = F.pmod(TR.order_hash(TR.SEED, "shard", "k"), F.lit(TR.SHARDS))
+    order = train.select("k", shard.alias("s")).orderBy(TR.order_hash(TR.SEED, "epoch:1", "k")).collect()
+    want = 0
+    for s in range(TR.SHARDS):
+        own = [r["k"] for r in order if r["s"] == s]
+        ws = nn.init_weights(spec.sizes, spec.seed)
+        for i in range(0, len(own), 4):
+            rows = own[i:i + 4]
+            g, _loss = nn.gradients(x[rows], y[rows].reshape(-1, 1), ws, spec.activations, "bce",
+                                    float(len(rows)))
+            nn.update("sgd", ws, g, {}, 0.1)
+        want = want + np.concatenate([w.ravel() for w in ws]) * len(own) / len(x)
+    np.testing.assert_allclose(np.concatenate([w.ravel() for w in got.weights]), want, rtol=1e-9)
+
+
+def test_no_training_rows_keep_the_start_weights(spark):
+    x, y = _rows(5, 9)
+    df = _df(spark, x, y)
+    spec = TR.RunSpec(run=0, sizes=[4, 1], activations=["sigmoid"], epochs=2)
+    res = TR.fit_runs(df.limit(0), df, FEATS, "k", [spec])[0]
+    np.testing.assert_array_equal(res.weights[0], nn.init_weights([4, 1])[0])
+    assert res.epochs_ran == 2 and all(map(math.isnan, res.train_loss))
 
 
 def test_tracker_stops_after_patience_past_guard():
@@ -228,8 +244,8 @@ def test_mixed_update_rules_in_one_stack_equal_runs_alone(spark):
             np.testing.assert_allclose(a, b, rtol=1e-10, atol=1e-13)
 
 
-def test_per_epoch_jobs_match_sequential_reference(spark):
-    """String keys train with one job per epoch; partial batches carry across Arrow batches."""
+def test_text_keys_match_sequential_reference(spark):
+    """Keys of any type order the rows; partial batches carry across Arrow batches."""
     x, y = _rows(45, 3)
     xv, yv = _rows(15, 4)
     rows = [(f"s{i:03d}", *map(float, x[i]), float(y[i])) for i in range(len(x))]
@@ -241,7 +257,7 @@ def test_per_epoch_jobs_match_sequential_reference(spark):
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        res = TR.fit_runs(train.repartition(3), val, FEATS, "k", [spec])[0]
+        res = TR.fit_runs(train.repartition(3), val, FEATS, "k", [spec], shards=1)[0]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     order = {}
@@ -260,12 +276,10 @@ def test_per_epoch_jobs_match_sequential_reference(spark):
         np.testing.assert_allclose(a, b, rtol=1e-9, atol=1e-12)
 
 
-def test_in_task_order_matches_spark_hash(spark):
-    keys = np.arange(-3, 500, dtype=np.int64)
-    df = spark.createDataFrame([(int(k),) for k in keys], "k long")
-    seeds = TR.epoch_seeds(spark, 42, 2)
-    for e in (1, 2):
-        want = {r["k"]: r["h"] for r in df.select(
-            "k", TR.order_hash(42, f"epoch:{e}", "k").alias("h")).collect()}
-        got = nn.hash_long(keys, seeds[e])
-        assert all(int(h) == want[int(k)] for k, h in zip(keys, got))
+def test_best_models_reach_their_quality(spark, sf01):
+    """Held-out quality of both fits with the default shards."""
+    from sweepforge.plans import training_jobs as J
+    best = {r["split"]: r for r in J.train_best_classifier(spark, sf01).collect()}
+    assert best["test"]["accuracy"] >= 0.80 and best["test"]["bce"] <= 0.5
+    best = {r["split"]: r for r in J.train_best_regressor(spark, sf01).collect()}
+    assert best["test"]["mae"] <= 3.0
