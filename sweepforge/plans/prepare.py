@@ -35,9 +35,20 @@ CLASSES = [0, 1]
 TRAINING_CUTOFF = "2026-05-01 00:00:00+00:00"
 
 
+OUTPUT_SETTING = "spark.sweepforge.outputDir"
+
+
 def job_dir(spark: SparkSession, job: str, root: str, unique: bool = True) -> str:
-    """Output folder of ``job`` for source folder ``root`` under the work folder."""
+    """Output folder of ``job`` for source folder ``root``.
+
+    Under the folder named by ``spark.sweepforge.outputDir`` it is the same in
+    every session, so sweeps, streams and merges go on where an earlier session
+    stopped.  Without that setting it lies in the session's work folder.
+    """
     tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:10]
+    lasting = spark.conf.get(OUTPUT_SETTING, None)
+    if lasting:
+        return "/".join([lasting.rstrip("/"), job, tag])
     return work_path(spark, "jobs", job, tag, unique=unique)
 
 

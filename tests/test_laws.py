@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sweepforge.operators import split as SP
-from sweepforge.plans import prepare, sweep, training_jobs
+from sweepforge.plans import log_jobs, prepare, sweep, training_jobs
+from sweepforge.plans.prepare import OUTPUT_SETTING
 from sweepforge.sources.tables import BANKNOTE_FEATURES, BUILDING_FEATURES, read_table
 
 
@@ -93,6 +94,19 @@ def test_epoch_orders_are_permutations(spark, sf001):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, pos.collect()))
 
 
+def test_jobs_go_on_in_a_lasting_output_folder(spark, sf001):
+    """Later calls find the tables and stream progress of earlier ones and count nothing twice."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set(OUTPUT_SETTING, out)
+    try:
+        for job in (log_jobs.stream_daily_scan_counts, log_jobs.upsert_run_records):
+            first = sorted(map(str, job(spark, sf001).collect()))
+            assert first and sorted(map(str, job(spark, sf001).collect())) == first
+        assert sorted(os.listdir(out)) == ["run_store", "scan_count_stream"]
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+
+
 def test_sweep_resumes_without_retraining(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for t in ("banknote_scans", "building_surveys", "run_records"):
@@ -111,11 +125,10 @@ def test_sweep_resumes_without_retraining(spark, sf001):
     final = sweep.sweep(spark, root, out)
     rows = final.collect()
     assert len(rows) == grid
-    keys = [(r["config_id"], r["architecture"], r["optimizer"], r["learning_rate"], r["batch"])
-            for r in rows]
-    assert len(set(keys)) == grid
+    assert len({r["run_id"] for r in rows}) == grid
     for r in rows:
         assert 1 <= r["epochs_ran"] <= 3
         if r["run_id"] in done_before:
             assert r["finished_at"] == done_before[r["run_id"]]
     assert os.path.isdir(os.path.join(out, "summary_csv"))
+    assert sweep.sweep(spark, root, out).count() == grid  # a finished sweep trains nothing
