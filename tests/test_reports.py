@@ -19,9 +19,11 @@ def test_heldout_evaluation_picks_the_task_of_each_run(spark):
     assert found == {1: (2, 0.693147, 0.5), 2: (1, 4.0, 2.0)}
 
 
-def test_run_ids_of_large_grids_differ():
-    ids = {grid_run_id({"config_id": c, "grid_pos": g}) for c in (1, 2) for g in (1, 100_000, 100_001, 200_001)}
-    assert len(ids) == 8
+def test_run_ids_of_large_grids_differ(spark):
+    """Also where config ids are large and a power of two apart."""
+    points = [(c, g) for c in (1, 2, 10 ** 12, 10 ** 12 + 2 ** 32) for g in (1, 100_000, 100_001, 200_001)]
+    ids = spark.createDataFrame(points, "config_id long, grid_pos int").select(grid_run_id().alias("id")).collect()
+    assert len({r["id"] for r in ids}) == len(points) and min(r["id"] for r in ids) >= 0
 
 
 def test_matched_runs_come_with_their_curves(spark, sf001):
