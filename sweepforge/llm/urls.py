@@ -1,13 +1,16 @@
 """Judge web addresses by host rules and, where none fits, by boosted trees.
 
 Rules name a host and the start of a path; the longest that fits decides. The
-trees learn from the addresses that rules decide, by features of the address
-alone: lengths, depth, shares of digits and other signs, entropy, parameter
-counts and how often addresses with the same host suffix are blocked.
+trees learn from all addresses, and those that no rule blocks count as allowed.
+So an address without a rule is blocked only if rules block most of those like
+it, and a rule for one path says little about the rest of a large domain. The
+features are those of the address alone: lengths, depth, shares of digits and
+other signs, entropy, parameter counts and how often rules block other addresses
+with the same host suffix.
 
 Defined cases: a null address or one without ``://`` has an empty host and path,
-fits no rule and is judged by its features; if the rules decide no address, or
-all alike, the rest is allowed or judged like them. Rows keep no other columns.
+fits no rule and is judged by its features; if the rules block no address, all
+are allowed. Rows keep no other columns.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org
 #: Addresses per verdict that the trees are fitted on at most (about).
 SAMPLE = 20_000
 TREES, DEPTH = 8, 4
+#: An address's suffix share is counted over the other folds, so that it does not tell the address's own label.
+FOLDS = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -79,18 +84,21 @@ def judge(pages: DataFrame, url: str = "url", key: str = "page_id", rules: dict[
             .withColumn("suffix", F.regexp_extract("host", r"([^.]+\.)?[^.]*$", 0))
             .withColumns({n: F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in features.items()}).drop("url"))
     rows = saved(rows, "address-features")
-    labelled = rows.where("ruled is not null")
     blocked = F.when(F.col("ruled") == BLOCK, 1.0).otherwise(0.0)
-    share = labelled.agg(F.avg(blocked)).first()[0]
-    if share is None or share in (0.0, 1.0):
-        only = F.lit(BLOCK if share == 1.0 else ALLOW)
-        return rows.select("page_id", "host", "path", "rule", F.coalesce("ruled", only).alias("verdict"), F.lit(share).cast("double").alias("suffix_blocked"))
-    suffixes = labelled.groupBy("suffix").agg(((F.sum(blocked) + 10 * share) / (F.count("*") + 10)).alias("suffix_blocked"))
-    rows = (rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": share}))
+    n, share = rows.agg(F.count("*"), F.avg(blocked)).first()
+    if share in (None, 0.0, 1.0):
+        return rows.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit(ALLOW)).alias("verdict"), F.lit(share).cast("double").alias("suffix_blocked"))
+    fold = F.pmod(F.xxhash64("host", "path"), F.lit(FOLDS)).cast("int")
+    others = lambda value, i: F.sum(F.when(fold != i, value).otherwise(0.0))
+    suffixes = rows.groupBy("suffix").agg(F.array(*[
+        (others(blocked, i) + 10 * share) / (others(F.lit(1.0), i) + 10) for i in range(FOLDS)]).alias("shares"))
+    rows = rows.join(suffixes, "suffix").withColumn("suffix_blocked", F.col("shares")[fold]).withColumn("label", blocked)
     rows = VectorAssembler(inputCols=[*features, "suffix_blocked"], outputCol="features").transform(rows)
-    sample = saved(sample_by_label(rows.where("ruled is not null"), "ruled", F.struct("host", "path", "page_id"), SAMPLE)
-                   .select("features", blocked.alias("label")).repartition(4), "address-sample")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, maxMemoryInMB=64).fit(sample)
+    # Weights undo the uneven sampling, so that chances are those of the whole table.
+    weight = F.greatest(F.lit(1.0), F.when(F.col("label") == 1.0, n * share).otherwise(n * (1 - share)) / SAMPLE)
+    sample = saved(sample_by_label(rows, "label", F.struct("host", "path", "page_id"), SAMPLE)
+                   .select("features", "label", weight.alias("weight")).repartition(4), "address-sample")
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, maxMemoryInMB=64, weightCol="weight").fit(sample)
     chance = vector_to_array("probability")[1]
     judged = model.transform(rows)
     return judged.select("page_id", "host", "path", "rule",

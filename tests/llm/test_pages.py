@@ -48,6 +48,20 @@ def test_addresses(spark):
     assert {r.verdict for r in urls.judge(rows.where("page_id = 2")).collect()} == {"allow"}
 
 
+def test_addresses_without_a_rule_are_judged_by_their_look(spark):
+    # Made-up addresses.
+    word = lambda i: "".join("abcdefghij"[int(d)] for d in str(1000 + i))
+    spam = [f"http://win-777-{i}.s{word(i)}.biz/a" for i in range(200)]
+    alike = [f"http://win-777-{i}.s{word(i)}.zib/a" for i in range(0, 200, 20)]
+    plain = [f"http://{word(i)}.t{word(i)}.zib/a" for i in range(200)]
+    domain = [f"http://{word(i)}.example.com/{'de' if i % 5 == 0 else 'en'}/a" for i in range(200)]
+    addresses = [*spam, *alike, *plain, *domain]
+    table = spark.createDataFrame([*enumerate(addresses)], "page_id long, url string")
+    out = {addresses[r.page_id]: r.verdict for r in urls.judge(table, rules={"biz/": "block", "example.com/de/": "block"}).collect()}
+    assert {out[u] for u in [*spam, *alike]} == {"block"} and {out[u] for u in plain} == {"allow"}
+    assert all(out[u] == ("block" if "/de/" in u else "allow") for u in domain)
+
+
 def test_archive_records(spark):
     body = "<html><title>Ü &lt;1&gt;</title><a href='/x?a&amp;b'>Go</a><p>Grüße".encode("latin-1")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html;\r\n charset=latin-1\r\nX: y\r\n\r\n" + body
