@@ -1,7 +1,10 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of paragraphs.
 
-A text is the set of its paragraph digests (lines; the k-th repeat of a line is
-an element of its own). The sketch hashes every digest into one cell of each of
+A text is the set of its paragraph digests. Paragraphs are lines, and long lines
+are cut further where their content says so: at the end of a sentence, or where
+there is none, after two equal characters in a row. An edit therefore changes
+only the paragraphs near it. The k-th repeat of a paragraph is an element of its
+own. The sketch hashes every digest into one cell of each of
 three rows. A cell keeps the count, the XOR of its digests and the XOR of their
 checks. Subtracting two sketches cancels the paragraphs both versions share.
 Peeling then takes a cell that holds one digest, removes it from its other
@@ -29,13 +32,19 @@ CELLS = 12
 GROUP = 24
 #: Each retry doubles the cells and hashes anew; after this many the recovery is given up as NULL.
 RETRIES = 16
+#: Lines of more characters than this are cut, into pieces of half as many to about four times as many.
+LINE = 64
+PIECE = (rf"(?s).{{1,{LINE}}}+\z|.{{{LINE // 2},{4 * LINE}}}?[.!?…。！？]+"
+         rf"|.{{{LINE // 2},{4 * LINE}}}?(.)\1|.{{1,{4 * LINE}}}")
 #: Text bytes in one range of neighbouring documents.
 RANGE_BYTES = 8 << 20
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's lines; repeats of a line get digests of their own."""
-    plain = F.array_sort(F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p)))
+    """Distinct 64-bit digests of a text's paragraphs; repeats of a paragraph get digests of their own."""
+    pieces = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(
+        F.char_length(line) > LINE, F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))))
+    plain = F.array_sort(F.transform(pieces, lambda p: F.xxhash64(p)))
 
     def numbered(hashes: Column) -> Column:
         def one(h: Column, i: Column) -> Column:

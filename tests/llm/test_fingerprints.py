@@ -47,3 +47,16 @@ def test_repeated_null_and_missing_rows(spark):
     assert fingerprints.fingerprint_report(spark.createDataFrame([], schema)).count() == 0
     out = fingerprints.fingerprint_report(spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (None, "c")], schema)).collect()
     assert sorted((r.doc_id or 0, r.near_next) for r in out) == [(0, 0.0), (1, 0.0), (1, 1.0)]
+
+
+def test_long_lines_are_compared_by_their_parts(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    sentences = " ".join(" ".join(word() for _ in range(12)) + "." for _ in range(60))
+    unbroken = "".join(rng.choice("กขคงจฉชซ") for _ in range(4000))
+    moved = [(2 * i, t) for i, t in enumerate([sentences, "New " + sentences, unbroken, "ก" + unbroken])]
+    out = {r.doc_id: r for r in fingerprints.fingerprint_report(spark.createDataFrame(moved, "doc_id long, text string")).collect()}
+    # One added word or letter at the start leaves nearly all parts as they were.
+    assert out[2].near_next > 0.85 and out[6].near_next > 0.85
+    # Half of the first text stays, half of it is replaced: a third of all parts is shared.
+    assert out[4].near_edited == pytest.approx(1 / 3, abs=0.06) and out[4].near_next == 0
