@@ -11,7 +11,10 @@ Peeling then takes a cell that holds one digest, removes it from its other
 cells, and repeats until every differing paragraph is recovered. When cells are
 left over, the sketch was too small, and a larger one is built.
 
-Digests are first dealt into small groups by value, one sketch a group, so the
+The fingerprint is a small sketch of fixed size, enough for versions that differ
+in a few paragraphs. Texts are compared by their fingerprints first, and by
+larger sketches of all their digests only where those do not suffice. For these,
+digests are first dealt into small groups by value, one sketch a group, so the
 work on a text grows with its length even if nearly all of it differs.
 
 Everything is a Column expression. Defined cases: a null text is the empty text,
@@ -120,23 +123,34 @@ def _peel(cells: Column, width: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), (width * 3).cast("int")), start, step)
 
 
+def _unknown() -> Column:
+    return F.struct(F.lit(None).cast("int").alias("only_a"), F.lit(None).cast("int").alias("only_b"))
+
+
+def _recovered(a: Column, b: Column, width: Column, seed: Column) -> Column:
+    """Numbers of digests only in sketch ``a`` and only in ``b``, or NULLs if peeling leaves cells over."""
+    return _let(_peel(_subtract(a, b), width, seed), lambda p: F.when(
+        F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["d"] != 0)), _unknown()).otherwise(
+        F.struct(p["only_a"].alias("only_a"), p["only_b"].alias("only_b"))))
+
+
 def _differing(a: Column, b: Column) -> Column:
     """Numbers of digests only in ``a`` and only in ``b``, recovered by peeling."""
     both = F.size(a) + F.size(b)
-    unknown = F.struct(F.lit(None).cast("int").alias("only_a"), F.lit(None).cast("int").alias("only_b"))
 
     def attempt(state: Column, retry: Column) -> Column:
         width = F.floor((both / 4 + 2) * F.pow(F.lit(2.0), retry)).cast("int")
-        peeled = _peel(_subtract(sketch(a, width, retry * 3), sketch(b, width, retry * 3)), width, retry * 3)
-        return F.when(state["only_a"].isNotNull(), state).otherwise(_let(peeled, lambda p: F.when(
-            F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["d"] != 0)), unknown).otherwise(
-            F.struct(p["only_a"].alias("only_a"), p["only_b"].alias("only_b")))))
+        return F.when(state["only_a"].isNotNull(), state).otherwise(
+            _recovered(sketch(a, width, retry * 3), sketch(b, width, retry * 3), width, retry * 3))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), unknown, attempt)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), _unknown(), attempt)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs over all paragraphs of two digest sets (0 to 1), from their subtracted sketches."""
+def likeness(a: Column, b: Column, cells_a: Column, cells_b: Column) -> Column:
+    """Shared paragraphs over all paragraphs of two digest sets (0 to 1), from their subtracted sketches.
+
+    ``cells_a`` and ``cells_b`` are the sets' fixed sketches, which are tried first.
+    """
     groups = F.ceil((F.size(a) + F.size(b)) / GROUP).cast("int")
 
     def part(g: Column) -> Column:
@@ -147,13 +161,20 @@ def likeness(a: Column, b: Column) -> Column:
     zero = F.struct(F.lit(0).alias("only_a"), F.lit(0).alias("only_b"))
     total = F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), part), zero, lambda t, p: F.struct(
         (t["only_a"] + p["only_a"]).alias("only_a"), (t["only_b"] + p["only_b"]).alias("only_b")))
-    return _let(total, lambda t: (F.size(a) - t["only_a"]) / (F.size(a) + t["only_b"]))
+    stored = _recovered(cells_a, cells_b, F.lit(CELLS // 3), F.lit(0))
+    counts = _let(stored, lambda s: F.when(s["only_a"].isNotNull(), s).otherwise(total))
+    return _let(counts, lambda t: (F.size(a) - t["only_a"]) / (F.size(a) + t["only_b"]))
+
+
+def fixed_sketch(digests: Column) -> Column:
+    """The sketch that a fingerprint holds."""
+    return sketch(digests, F.lit(CELLS // 3), F.lit(0))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch of fixed size as text: count and XOR of each cell in hex."""
-    return F.array_join(F.transform(sketch(digests, F.lit(CELLS // 3), F.lit(0)),
-                                    lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.lower(F.hex(c["d"])))), "-")
+def fingerprint(cells: Column) -> Column:
+    """A fixed sketch as text: count, XOR of digests and XOR of checks of each cell in hex."""
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(
+        ".", F.hex(c["n"]), F.lower(F.hex(c["d"])), F.lower(F.hex(c["check"])))), "-")
 
 
 def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,15 +215,16 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     document that follows in descending id order.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("digests", paragraph_digests(F.col("text")))
+    rows = rows.withColumn("digests", paragraph_digests(F.col("text"))).withColumn("cells", fixed_sketch(F.col("digests")))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    paired = (with_next(rows, ["text", "digests"]).withColumn("n_chars", F.char_length("text"))
+    paired = (with_next(rows, ["text", "digests", "cells"]).withColumn("n_chars", F.char_length("text"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half),
                                              F.substring("next.text", F.lit(1), half)))
-              .withColumn("edited_digests", paragraph_digests(F.col("edited"))))
+              .withColumn("edited_digests", paragraph_digests(F.col("edited")))
+              .withColumn("edited_cells", fixed_sketch(F.col("edited_digests"))))
     return paired.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("digests")).alias("fingerprint"),
-        fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
-        likeness(F.col("digests"), F.col("edited_digests")).alias("near_edited"),
-        likeness(F.col("digests"), F.col("next.digests")).alias("near_next"))
+        fingerprint(F.col("cells")).alias("fingerprint"),
+        fingerprint(F.col("edited_cells")).alias("edited_fingerprint"),
+        likeness(F.col("digests"), F.col("edited_digests"), F.col("cells"), F.col("edited_cells")).alias("near_edited"),
+        likeness(F.col("digests"), F.col("next.digests"), F.col("cells"), F.col("next.cells")).alias("near_next"))

@@ -60,3 +60,17 @@ def test_long_lines_are_compared_by_their_parts(spark):
     assert out[2].near_next > 0.85 and out[6].near_next > 0.85
     # Half of the first text stays, half of it is replaced: a third of all parts is shared.
     assert out[4].near_edited == pytest.approx(1 / 3, abs=0.06) and out[4].near_next == 0
+
+
+def test_fingerprints_alone_give_a_few_differing_paragraphs(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_differing", lambda a, b: fingerprints._unknown())
+    lines = [f"line {i}" for i in range(100)]
+    texts = ["\n".join(lines), "\n".join(lines[:50] + ["another"] + lines[51:])]
+    out = fingerprints.fingerprint_report(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [r.near_next for r in out] == [pytest.approx(99 / 101)] * 2
+    # A cell with one paragraph more than the other text's shows its digest, which the check confirms.
+    first, second = ([[int(x, 16) for x in c.split(".")] for c in r.fingerprint.split("-")] for r in out)
+    single = [(x[1] ^ y[1], x[2] ^ y[2]) for x, y in zip(first, second) if abs(x[0] - y[0]) == 1]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    found = spark.createDataFrame([tuple(map(signed, s)) for s in single], "d long, check long")
+    assert single and found.where("check = xxhash64(d, 'check')").count() == len(single)
