@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sweepforge.llm import (decontaminate, extraction, fingerprints, language, mixing, repeats, simhash,
-                            toxicity, urls)
+from sweepforge.llm import (decontaminate, extraction, fingerprints, language, manifest, mixing, repeats, secret_scan,
+                            simhash, toxicity, urls, whitening)
 from sweepforge.session import table_path
 
 
@@ -56,3 +56,18 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def judge_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is blocked or allowed, and by which rule."""
     return urls.judge(_table(spark, root, "pages")).drop("suffix_blocked")
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf and proof of every document in the dataset's Merkle tree, checked against a delivered copy."""
+    return manifest.manifest_report(_table(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Leading principal components of every embedding, scaled to unit variance."""
+    return whitening.whitening_report(_table(spark, root, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, tokens and keys, plain or encoded."""
+    return secret_scan.secrets_report(_table(spark, root, "documents"))
