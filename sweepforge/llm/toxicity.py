@@ -4,10 +4,12 @@ A text without a label may be toxic too, so it is no negative example. The
 non-negative positive-unlabelled risk takes the toxic share's part out of what
 unlabelled texts seem to cost as negatives, and never lets the rest fall below
 zero. The model is logistic over counts of the words that set the toxic examples
-apart.
+apart; when these are many, the less telling ones share features. The examples are chosen by id and label; only
+their texts are fetched, and counted where they lie.
 
 Defined cases: null and empty texts get the score of a text without such words;
-without a toxic example every score is 0. Labels with a null flag are ignored.
+without a toxic example every score is 0. Labels with a null flag are ignored. Repeated rows
+each get their score, and count as often in the fit.
 """
 
 from __future__ import annotations
@@ -27,24 +29,35 @@ from sweepforge.session import ship_package
 
 #: Toxic and unlabelled texts, each, that the model is fitted on at most (about).
 SAMPLE = 6000
-WORDS, STEPS, RATE, DECAY = 400, 400, 0.05, 1e-4
+FEATURES, STEPS, RATE, DECAY = 1024, 400, 0.05, 1e-4
 WORD = regex.compile(r"\p{L}+")
 
 
-def telling_words(sample: DataFrame, most: int = WORDS) -> list[str]:
-    """Words in clearly more toxic texts than others, the most telling first."""
+def telling_words(sample: DataFrame) -> list[str]:
+    """All words in clearly more toxic texts than others, the most telling first."""
     n, m = (sample.agg(F.count(F.when(F.col("confirmed") == side, 1))).first()[0] or 1 for side in (True, False))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = (sample.select("confirmed", F.explode(words).alias("word")).groupBy("word")
               .agg(F.count(F.when(F.col("confirmed"), 1)).alias("a"), F.count("*").alias("all")).where("a >= 3"))
     share = F.col("all") / (n + m)
     z = (F.col("a") / n - (F.col("all") - F.col("a")) / m) / F.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
-    return [r.word for r in counts.withColumn("z", z).where("z > 5").orderBy(F.desc("z"), "word").limit(most).collect()]
+    return [r.word for r in counts.withColumn("z", z).where("z > 5").orderBy(F.desc("z"), "word").collect()]
 
 
-def _found(text: str | None, words: dict) -> Counter:
-    """Counts of those words of a text that are keys of ``words``."""
-    return Counter(filter(words.__contains__, WORD.findall((text or "").lower())))
+def _found(text: str | None, features: dict[str, int]) -> Counter:
+    """Counts of a text's telling words by feature."""
+    return Counter(features[w] for w in WORD.findall((text or "").lower()) if w in features)
+
+
+def choose_examples(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[DataFrame, float]:
+    """``confirmed, text`` of a bounded sample of confirmed and other texts, and the toxic share of labelled ones."""
+    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = docs.select("doc_id").distinct().join(marks, "doc_id", "left").withColumn("confirmed", F.coalesce(F.col("toxic") == 1, F.lit(False)))
+    # Ids and labels are small beside the texts; at most about two samples of ids are broadcast.
+    marked = saved(marked, "toxic-labels")
+    share = marked.agg(F.avg("toxic")).first()[0] or 0.0
+    ids = sample_by_label(marked, "confirmed", F.col("doc_id"), sample).select("doc_id", "confirmed")
+    return saved(docs.join(F.broadcast(ids), "doc_id").select("confirmed", "text"), "toxic-sample"), share
 
 
 def fit_nnpu(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = STEPS) -> np.ndarray:
@@ -66,32 +79,36 @@ def fit_nnpu(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = ST
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[dict[str, int], np.ndarray]:
-    """Words and weights learned from ``doc_id, text`` and the confirmed examples among ``labels``."""
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", (F.coalesce("toxic", F.lit(-1)) == 1).alias("confirmed"))
-    share = marks.join(docs.select("doc_id").distinct(), "doc_id").agg(F.avg("toxic")).first()[0] or 0.0
-    chosen = saved(sample_by_label(marked, "confirmed", F.col("doc_id"), sample).select("confirmed", "text"), "toxic-sample")
-    words = {w: i for i, w in enumerate(telling_words(chosen))}
+    """The feature of each telling word, and weights, learned from ``doc_id, text`` and the confirmed examples among ``labels``."""
+    ship_package(docs.sparkSession)
+    chosen, share = choose_examples(docs, labels, sample)
+    half = FEATURES // 2
+    features = {w: i if i < FEATURES else half + i % half for i, w in enumerate(telling_words(chosen))}
+    width = min(len(features), FEATURES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [_found(t.as_py(), features) for t in b.column("text")]
+            yield pa.RecordBatch.from_arrays([b.column("confirmed"), pa.array([list(f) for f in found], pa.list_(pa.int32())),
+                                              pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))], ["confirmed", "features", "counts"])
+
     x: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for r in chosen.toLocalIterator():
-        row = np.zeros(len(words), np.float32)
-        for w, n in _found(r.text, words).items():
-            row[words[w]] = np.log1p(n)
+    for r in chosen.mapInArrow(count, "confirmed boolean, features array<int>, counts array<int>").collect():
+        row = np.zeros(width, np.float32)
+        row[r.features] = np.log1p(r.counts)
         x[r.confirmed].append(row)
     if not x[True] or not x[False]:
         return {}, np.array([-50.0])
-    return words, fit_nnpu(np.array(x[True]), np.array(x[False]), min(max(share, 0.001), 0.9))
+    return features, fit_nnpu(np.array(x[True]), np.array(x[False]), min(max(share, 0.001), 0.9))
 
 
 def score(docs: DataFrame, model: tuple[dict[str, int], np.ndarray]) -> DataFrame:
     """``doc_id, score`` for every row."""
     ship_package(docs.sparkSession)
-    words, weights = model
-    weight = {w: float(weights[i]) for w, i in words.items()}
-    bias = float(weights[-1])
+    features, weights = model
 
     def one(text: str | None) -> float:
-        return float(1 / (1 + np.exp(-(bias + sum(weight[w] * np.log1p(n) for w, n in _found(text, weight).items())))))
+        return float(1 / (1 + np.exp(-(weights[-1] + sum(weights[i] * np.log1p(n) for i, n in _found(text, features).items())))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

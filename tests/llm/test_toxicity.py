@@ -36,6 +36,26 @@ def test_held_out_accuracy(spark):
     assert {r.doc_id: r.predicted for r in out}[9001] == 0
 
 
+def test_every_telling_word_counts(spark):
+    rng = random.Random(8)
+    plain = [f"p{i}" for i in range(500)]
+    rude = ["x" + "".join(chr(97 + int(c)) for c in f"{i:04d}") for i in range(1300)]  # made-up words, more than there are features
+    docs = [(i, " ".join(rng.choices(plain, k=30) + (rng.sample(rude, 400) if i % 3 == 0 else []))) for i in range(900)]
+    docs += [(1000 + i, word) for i, word in enumerate(rude)]
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    features, weights = toxicity.fit(d.where("doc_id < 1000"), spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)], "doc_id long, toxic int"))
+    assert len(features) == len(rude) > toxicity.FEATURES == len(weights) - 1
+    assert all(weights[i] > 0 for i in features.values())
+
+
+def test_very_long_texts_and_repeated_rows(spark):
+    docs, labels = made_up_rows(300)
+    long = "word " * 400_000 + "lump"
+    d = spark.createDataFrame(docs + [(5000, long, "x"), (5000, long, "x")], "doc_id long, text string, source string")
+    out = [r.score for r in toxicity.toxicity_report(d, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).where("doc_id = 5000").collect()]
+    assert len(out) == 2 and out[0] == out[1] and 0 <= out[0] <= 1
+
+
 def test_no_examples(spark):
     d = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
