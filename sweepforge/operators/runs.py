@@ -186,6 +186,15 @@ def combined_group_summary(analysed: DataFrame) -> DataFrame:
                  F.avg("norm_loss").alias("mean_norm_loss")))
 
 
+def best_test_metrics(runs: DataFrame, configs: DataFrame) -> DataFrame:
+    """Each problem's best test metric by optimizer and architecture: highest accuracy or lowest MAE."""
+    tested = with_task(canonicalize(current_records(runs, GRID_TAGS)), configs)
+    tested = tested.where(is_finite("test_metric")).withColumn(
+        "test_metric", F.when(F.col("task") == "classification", F.col("test_metric")).otherwise(-F.col("test_metric")))
+    return (_by_dimension(tested).groupBy(F.col("problem_name").alias("scope"), "dimension", "grp")
+            .agg(F.abs(F.max("test_metric")).alias("best_metric")))
+
+
 def all_scope_summary(analysed: DataFrame) -> DataFrame:
     """Per-problem and cross-problem summaries in one aggregation.
 
