@@ -62,6 +62,9 @@ JOBS = {
     # configs and sweeps
     "validate_experiment_configs": sweep.validate_experiment_configs,
     "expand_grid": sweep.expand_grid,
+    "run_full_study": sweep.run_full_study,
+    "evaluate_saved_models": scoring_jobs.evaluate_saved_models,
+    "stream_model_quality_by_day": scoring_jobs.stream_model_quality_by_day,
     "run_grid_sweep": sweep.run_grid_sweep,
     "resume_sweep_after_stop": sweep.resume_sweep_after_stop,
     "select_best_config_and_retrain": sweep.select_best_config_and_retrain,

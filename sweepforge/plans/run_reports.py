@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import runs as R
 from ..session import work_path
 from ..sources.tables import read_table
+from .prepare import job_dir
 
 
 def _runs(spark, root):
@@ -23,9 +24,17 @@ def _configs(spark, root):
     return read_table(spark, root, "experiment_configs")
 
 
-def load_run_records(spark: SparkSession, root: str) -> DataFrame:
-    """Current canonical runs with task and a history consistency flag."""
-    return R.load_runs(_runs(spark, root), _configs(spark, root))
+def load_run_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Current canonical runs with task and a history consistency flag.
+
+    Writes the table ``runs`` under ``out_dir``, and those of its runs whose
+    histories are inconsistent to ``inconsistent_runs``.
+    """
+    out_dir = out_dir or job_dir(spark, "loaded_runs", root)
+    R.load_runs(_runs(spark, root), _configs(spark, root)).write.mode("overwrite").parquet(f"{out_dir}/runs")
+    runs = spark.read.parquet(f"{out_dir}/runs")
+    runs.where(~F.col("history_ok")).write.mode("overwrite").parquet(f"{out_dir}/inconsistent_runs")
+    return runs
 
 
 def loss_curve_table(spark: SparkSession, root: str) -> DataFrame:
@@ -124,20 +133,17 @@ def analyze_runs_report(spark: SparkSession, root: str, out_dir: str | None = No
                         ) -> DataFrame:
     """Summaries per problem and across problems, plus the three verdicts.
 
-    With ``out_dir`` the summary, the best-group table and the depth verdict
-    are written there as Parquet tables.
+    The summary, the best-group table (fastest and lowest-loss optimizer and
+    architecture) and the depth verdict are written under ``out_dir``.
     """
-    analysed = R.analysed_runs(_runs(spark, root))
-    summary = R.all_scope_summary(analysed)
-    if out_dir:
-        analysed = analysed.persist()
-        summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
-        R.best_group(analysed).write.mode("overwrite").parquet(f"{out_dir}/best_group")
-        R.depth_effect_verdict(analysed, _configs(spark, root)).write.mode(
-            "overwrite").parquet(f"{out_dir}/depth_verdict")
-        analysed.unpersist()
-        return spark.read.parquet(f"{out_dir}/summary")
-    return summary
+    out_dir = out_dir or job_dir(spark, "runs_report", root)
+    analysed = R.analysed_runs(_runs(spark, root)).persist()
+    R.all_scope_summary(analysed).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    R.best_group(analysed).write.mode("overwrite").parquet(f"{out_dir}/best_group")
+    R.depth_effect_verdict(analysed, _configs(spark, root)).write.mode(
+        "overwrite").parquet(f"{out_dir}/depth_verdict")
+    analysed.unpersist()
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 def compare_matched_runs_report(spark: SparkSession, root: str, config_id: int | None = None

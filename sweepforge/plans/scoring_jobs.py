@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.common import is_missing, norm_name
+from ..functions.common import is_finite, is_missing, norm_name
 from ..operators import metrics as M
 from ..operators import runs as R
 from ..operators import samples as S
+from ..operators.evaluation import Samples, evaluate_models
 from ..operators.scaling import fit_scaler
-from ..operators.scoring import (activation_table, dense_projection, formula_network, forward,
+from ..operators.scoring import (Network, activation_table, dense_projection, formula_network, forward,
                                  model_rows, network_from_rows, score, stack_fits)
-from ..sources.tables import BANKNOTE_FEATURES, BUILDING_FEATURES, read_table
-from .prepare import prepared_classification
+from ..sources.tables import (BANKNOTE_FEATURES, BANKNOTE_TARGET, BUILDING_FEATURES,
+                              BUILDING_TARGET, read_table)
+from ..streaming import quality_stream as QS
+from .log_jobs import stream_source
+from .prepare import TRAINING_CUTOFF, job_dir, prepared_classification
+
+#: Table, key, features, target and classes of each task.
+TASK_TABLES = {
+    "classification": ("banknote_scans", "scan_id", BANKNOTE_FEATURES, BANKNOTE_TARGET, [0, 1]),
+    "regression": ("building_surveys", "building_id", BUILDING_FEATURES, BUILDING_TARGET, None),
+}
 
 FIXED_SIZES = [4, 3, 1]
 FIXED_ACTIVATIONS = ["tanh", "sigmoid"]
@@ -63,12 +73,8 @@ def checkpoint_run(spark: SparkSession, root: str) -> int | None:
     return row["r"]
 
 
-def score_with_checkpoint(spark: SparkSession, root: str, run_id: int) -> DataFrame:
-    """Score the run's task table with its saved weights and architecture.
-
-    Features are standardised with mean and population std over the scored
-    samples (one per id, every feature present).
-    """
+def checkpoint_network(spark: SparkSession, root: str, run_id: int) -> tuple[str, Network]:
+    """Task and network of a run: its saved weights with the activations of its architecture."""
     rec = (R.current_records(read_table(spark, root, "run_records"),
                              ["config_id", "architecture"])
            .where(F.col("run_id") == F.lit(run_id)).select("config_id", "architecture")
@@ -80,7 +86,6 @@ def score_with_checkpoint(spark: SparkSession, root: str, run_id: int) -> DataFr
     if not cfg:
         raise ValueError(f"run {run_id} has no config")
     cfg = cfg[0]
-    task = (cfg["task_type"] or "").strip().lower()
     arch = next((a for a in (cfg["architectures"] or []) if a["name"] == rec[0]["architecture"]),
                 None)
     if arch is None:
@@ -88,13 +93,18 @@ def score_with_checkpoint(spark: SparkSession, root: str, run_id: int) -> DataFr
     acts = [(layer["activation"] or "").strip().lower() for layer in arch["layers"]]
     weights = (read_table(spark, root, "model_weights").where(F.col("run_id") == F.lit(run_id))
                .select("layer", "i", "j", "weight").collect())  # one model: bounded
-    net = network_from_rows(weights, acts)
-    if task == "classification":
-        table, key, feats = read_table(spark, root, "banknote_scans"), "scan_id", BANKNOTE_FEATURES
-    else:
-        table, key, feats = (read_table(spark, root, "building_surveys"), "building_id",
-                             BUILDING_FEATURES)
-    samples = S.one_per_key(table, key)
+    return (cfg["task_type"] or "").strip().lower(), network_from_rows(weights, acts)
+
+
+def score_with_checkpoint(spark: SparkSession, root: str, run_id: int) -> DataFrame:
+    """Score the run's task table with its saved weights and architecture.
+
+    Features are standardised with mean and population std over the scored
+    samples (one per id, every feature present).
+    """
+    task, net = checkpoint_network(spark, root, run_id)
+    name, key, feats = TASK_TABLES["classification" if task == "classification" else "regression"][:3]
+    samples = S.one_per_key(read_table(spark, root, name), key)
     for c in feats:
         samples = samples.where(~is_missing(c))
     stats = fit_scaler(samples, feats)
@@ -109,8 +119,8 @@ def batch_score_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     return score_with_checkpoint(spark, root, run_id)
 
 
-def _predictions(spark, root):
-    return M.scored_rows(read_table(spark, root, "predictions"))
+def _predictions(spark, root, table="predictions"):
+    return M.scored_rows(read_table(spark, root, table))
 
 
 def _run_tasks(spark, root):
@@ -170,10 +180,7 @@ def _task_samples(spark: SparkSession, root: str) -> DataFrame:
     with the mean and population std of those rows.
     """
     out = None
-    for task, name, key, feats in (("classification", "banknote_scans", "scan_id",
-                                    BANKNOTE_FEATURES),
-                                   ("regression", "building_surveys", "building_id",
-                                    BUILDING_FEATURES)):
+    for task, (name, key, feats, _target, _classes) in TASK_TABLES.items():
         samples = S.one_per_key(read_table(spark, root, name), key)
         for c in feats:
             samples = samples.where(~is_missing(c))
@@ -226,7 +233,7 @@ def checkpoint_drift(spark: SparkSession, root: str) -> DataFrame:
                                F.lit(False)).alias("scaled"),
                     "layers", F.transform(arch["layers"], lambda l: l["activation"]).alias("acts"))
             .withColumn("fits", stack_fits(F.col("layers"), F.col("acts"), width)))
-    tests = (_predictions(spark, root).where(norm_name("split") == F.lit("test"))
+    tests = (_predictions(spark, root, "checkpoint_predictions").where(norm_name("split") == F.lit("test"))
              .select("run_id", "sample_id", "y_true", "y_pred"))
     x = F.when(F.col("scaled"), F.col("x_scaled")).otherwise(F.col("x_raw"))
     p = F.when(F.col("fits"), forward(x, F.col("layers"), F.col("acts")))
@@ -251,3 +258,56 @@ def checkpoint_drift(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(F.col("test_rows"), F.lit(0)).alias("test_rows"),
                     "checkpoint_loss", "checkpoint_metric", "stored_metric", "recorded_metric",
                     (F.col("checkpoint_metric") - F.col("recorded_metric")).alias("metric_drift")))
+
+
+def evaluate_saved_models(spark: SparkSession, root: str) -> DataFrame:
+    """Test every saved checkpoint on all current samples of its task; name each problem's best.
+
+    Features are standardised with their mean and population std over those
+    samples. ``best`` marks the highest accuracy or lowest error among a
+    problem's runs with a finite loss, ties to the smaller run id.
+    """
+    samples = {}
+    for task, (name, key, feats, target, classes) in TASK_TABLES.items():
+        valid = S.valid_rows(S.one_per_key(read_table(spark, root, name), key), feats, target, classes)
+        valid = valid.select(*feats, F.col(target).cast("double").alias("label")).checkpoint()
+        samples[task] = Samples(fit_scaler(valid, feats).apply(valid), feats)
+    records = R.current_records(read_table(spark, root, "run_records"),
+                                ["config_id", "problem_name", "architecture"])
+    configs = read_table(spark, root, "experiment_configs").select(
+        "config_id", norm_name("task_type").alias("task"), "architectures").where(F.col("task").isin(*TASK_TABLES))
+    layers = F.try_element_at(F.filter("architectures", lambda a: a["name"] == F.col("architecture")), F.lit(1))["layers"]
+    cells = read_table(spark, root, "model_weights").groupBy("run_id").agg(
+        F.collect_list(F.struct("layer", "i", "j", "weight")).alias("cells"))
+    models = (cells.join(records, "run_id").join(configs, "config_id").withColumn("_layers", layers)
+              .select("run_id", "problem_name", "task", F.col("_layers.units").alias("units"),
+                      F.col("_layers.activation").alias("activations"), "cells"))
+    results = models.select("run_id", "problem_name", "task").join(evaluate_models(models, samples), "run_id").checkpoint()
+    quality = F.when(F.col("task") == "classification", F.col("metric")).otherwise(-F.col("metric"))
+    best = (results.where(is_finite("loss")).groupBy("problem_name")
+            .agg(F.max_by("run_id", F.struct(quality, -F.col("run_id"))).alias("_best")))
+    return (results.join(best, "problem_name", "left")
+            .select("run_id", "problem_name", "task", "rows", "loss", "metric",
+                    F.coalesce(F.col("run_id") == F.col("_best"), F.lit(False)).alias("best")))
+
+
+def stream_model_quality_by_day(spark: SparkSession, root: str, out: str | None = None,
+                                fitted_before: str = TRAINING_CUTOFF) -> DataFrame:
+    """Accuracy and BCE of the first saved classifier per capture day, from streamed scans.
+
+    Features are standardised with the valid scans captured before
+    ``fitted_before``. Fails without such scans or without a saved classifier.
+    """
+    out = out or job_dir(spark, "quality_stream", root)
+
+    def make() -> QS.Monitor:
+        run_id = checkpoint_run(spark, root)
+        if run_id is None:
+            raise ValueError("no saved classifier to watch")
+        scans = S.valid_rows(S.one_per_key(read_table(spark, root, "banknote_scans"), "scan_id"),
+                             BANKNOTE_FEATURES, BANKNOTE_TARGET, [0, 1])
+        known = scans.where(F.col("captured_at") < F.to_timestamp(F.lit(fitted_before)))
+        return QS.Monitor(checkpoint_network(spark, root, run_id)[1], fit_scaler(known, BANKNOTE_FEATURES))
+
+    QS.run_quality_stream(spark, stream_source(root, "banknote_scans"), out, QS.fixed_monitor(spark, out, make))
+    return QS.daily_quality(spark, out)

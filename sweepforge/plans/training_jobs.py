@@ -132,13 +132,15 @@ def train_best_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sharded_training(spark: SparkSession, root: str, shards: int = 4) -> DataFrame:
-    """The best-classifier fit with ``shards`` parameter-averaged row shards per epoch.
+    """Both best-model fits with ``shards`` parameter-averaged row shards.
 
-    Returns per split rows, BCE and accuracy of the averaged model, with the
-    shard count.
+    Returns per task and split the rows, the loss (BCE or MSE) and the metric
+    (accuracy or MAE) of the averaged model, with the shard count.
     """
-    rep = _train_best(spark, root, "classification", shards=shards)
-    return rep.withColumn("shards", F.lit(shards))
+    parts = [_train_best(spark, root, task, shards=shards).toDF("split", "rows", "loss", "metric")
+             .select(F.lit(task).alias("task"), "*", F.lit(shards).alias("shards"))
+             for task in ("classification", "regression")]
+    return parts[0].unionByName(parts[1])
 
 
 def fit_with_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ from ..operators.runs import current_records
 from ..session import list_dir, read_text, write_marker
 
 _MARK = "_committed_"
+#: Days that one merge job commits together; a stop loses no more than their merging.
+DAYS_PER_JOB = 31
 
 
 def _commits(spark: SparkSession, table: str) -> dict:
@@ -111,14 +113,13 @@ def merge_late(records: DataFrame, table: str) -> int:
 
 
 def upsert_daily(records: DataFrame, table: str, stop_after: int | None = None,
-                 days_per_job: int | None = None) -> int:
+                 days_per_job: int = DAYS_PER_JOB) -> int:
     """Merge every not yet committed day of ``records`` into ``table``, in date order.
 
     Records that came late for a committed day are merged first.
 
-    Pending days are merged ``days_per_job`` at a time (all at once by
-    default) and committed after each job, so a restart resumes at the first
-    uncommitted day.  Returns the number of days merged by this call;
+    Pending days are merged ``days_per_job`` at a time and committed after each
+    job, so a restart resumes at the first uncommitted day.  Returns the number of days merged by this call;
     ``stop_after`` stops after that many days (used to exercise restarts).
     """
     spark = records.sparkSession
@@ -127,9 +128,8 @@ def upsert_daily(records: DataFrame, table: str, stop_after: int | None = None,
     pending = [d for d in batch_days(records) if d.isoformat() not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
-    step = days_per_job or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        merge_days(records, table, pending[i:i + step])
+    for i in range(0, len(pending), days_per_job):
+        merge_days(records, table, pending[i:i + days_per_job])
     return len(pending)
 
 

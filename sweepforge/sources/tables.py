@@ -103,6 +103,7 @@ SCHEMAS = {
     "epoch_log": EPOCH_LOG,
     "model_weights": MODEL_WEIGHTS,
     "predictions": PREDICTIONS,
+    "checkpoint_predictions": PREDICTIONS,
 }
 
 

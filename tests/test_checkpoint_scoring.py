@@ -67,9 +67,9 @@ def test_stack_fits_shapes(spark):
 
 
 def _copy_with_predictions(spark, root):
-    """Copy the tables and add made-up test predictions for checkpointed runs."""
+    """Copy the tables, with made-up test predictions for the checkpointed runs."""
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - {"checkpoint_predictions"}:
         read_table(spark, root, name).write.parquet(os.path.join(out, f"{name}.parquet"))
     runs = read_table(spark, root, "run_records").select("run_id", "config_id").distinct()
     ids = read_table(spark, root, "model_weights").select("run_id").distinct()
@@ -86,7 +86,7 @@ def _copy_with_predictions(spark, root):
     preds = (task_runs.join(samples, "task")
              .select("run_id", F.lit("test").alias("split"), "sample_id", "y_true",
                      F.lit(0.75).alias("y_pred"), F.current_timestamp().alias("scored_at")))
-    preds.write.mode("append").parquet(os.path.join(out, "predictions.parquet"))
+    preds.write.mode("append").parquet(os.path.join(out, "checkpoint_predictions.parquet"))
     return out
 
 
@@ -96,7 +96,7 @@ def test_checkpoint_drift_matches_brute_force(spark):
     root = _copy_with_predictions(spark, data_dir("sf0.001"))
     got = {r["run_id"]: r for r in checkpoint_drift(spark, root).collect()}
     assert any(r["fits"] and r["test_rows"] for r in got.values())
-    preds = read_table(spark, root, "predictions").where(F.col("split") == "test")
+    preds = read_table(spark, root, "checkpoint_predictions").where(F.col("split") == "test")
     for run_id, r in got.items():
         if not r["fits"]:
             assert r["checkpoint_metric"] is None

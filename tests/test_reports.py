@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sweepforge.operators.metrics import heldout_evaluation
+from sweepforge.plans import run_reports
 from sweepforge.plans.run_reports import compare_matched_runs_report
 from sweepforge.plans.sweep import grid_run_id
 from sweepforge.plans.training_jobs import fit_with_history
@@ -41,3 +42,14 @@ def test_fit_keeps_weights_and_history_of_both_tasks(spark, sf001, tmp_path):
     assert {r.task for r in history} == {"classification", "regression"}
     assert {r.task for r in weights.select("task").distinct().collect()} == {"classification", "regression"}
     assert weights.where("weight is null or isnan(weight)").count() == 0
+
+
+def test_run_reports_write_their_tables(spark, sf001, tmp_path):
+    runs = run_reports.load_run_records(spark, sf001, str(tmp_path / "loaded"))
+    bad = spark.read.parquet(str(tmp_path / "loaded" / "inconsistent_runs"))
+    assert runs.count() and sorted(r.run_id for r in bad.collect()) == sorted(r.run_id for r in runs.collect() if not r.history_ok)
+    summary = run_reports.analyze_runs_report(spark, sf001, str(tmp_path / "report"))
+    best = spark.read.parquet(str(tmp_path / "report" / "best_group")).collect()
+    depth = spark.read.parquet(str(tmp_path / "report" / "depth_verdict")).collect()
+    assert summary.count() and sorted(map(repr, best)) == sorted(map(repr, run_reports.best_group(spark, sf001).collect()))
+    assert depth == run_reports.depth_effect_verdict(spark, sf001).collect()

@@ -8,16 +8,21 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sweepforge.operators import epoch_log as E
+from sweepforge.operators import nn
 from sweepforge.operators.runs import current_records
+from sweepforge.operators.scaling import ScalerStats
+from sweepforge.operators.scoring import Network
 from sweepforge.sources import run_store
 from sweepforge.sources.sinks import (read_full_json, read_summary_csv, write_full_json,
                                       write_summary_csv)
 from sweepforge.sources.tables import EPOCH_LOG, RUN_RECORDS, read_table
 from sweepforge.streaming import epoch_stream as ES
+from sweepforge.streaming import quality_stream as QS
 from sweepforge.streaming import scan_stream as SS
 
 from .compare import assert_same_rows
@@ -101,6 +106,38 @@ def test_scan_counts_stream(spark, sf001):
     assert got == want
 
 
+@pytest.mark.parametrize("hidden", [3, 400])
+def test_quality_stream_counts_each_scan_once(spark, sf001, hidden):
+    scans = read_table(spark, sf001, "banknote_scans")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = _split_files(spark, scans.union(scans.limit(50)), 4, work)
+    src, out = os.path.join(work, "src"), os.path.join(work, "out")
+    rng = np.random.default_rng(1)
+    weights = [rng.normal(size=(4, hidden)), rng.normal(size=(hidden, 1))]
+    feats = ["variance", "skewness", "curtosis", "entropy"]
+    made = []
+
+    def monitor():
+        made.append(1)
+        return QS.Monitor(Network(weights, ["tanh", "sigmoid"]), ScalerStats(feats, dict.fromkeys(feats, 0.5), dict.fromkeys(feats, 2.0)))
+
+    for n in (2, 4, 4):  # a stop after two files, then the late rest, then nothing new
+        _feed(files, src, n)
+        QS.run_quality_stream(spark, src, out, QS.fixed_monitor(spark, out, monitor), files_per_trigger=1)
+    assert len(made) == 1
+
+    rows = scans.toPandas().drop_duplicates("scan_id").dropna(subset=feats)
+    rows = rows[rows["class"].isin([0, 1])]
+    rows["p"] = nn.predict((rows[feats].to_numpy() - 0.5) / 2, weights, ["tanh", "sigmoid"])[:, 0]
+    rows["loss"] = nn.loss_terms("bce", rows["class"], rows["p"])
+    rows["hit"] = (rows["p"] >= 0.5) == (rows["class"] == 1)
+    want = rows.groupby(rows["captured_at"].dt.date).agg(scans=("hit", "size"), accuracy=("hit", "mean"), bce=("loss", "mean"))
+    got = {r.day: r for r in QS.daily_quality(spark, out).collect()}
+    assert set(got) == set(want.index)
+    for day, w in want.iterrows():
+        assert got[day].scans == w.scans and got[day].accuracy == pytest.approx(w.accuracy) and got[day].bce == pytest.approx(w.bce)
+
+
 def test_json_round_trip_keeps_non_finite_values(spark):
     ts = dt.datetime(2026, 3, 1, 12, 30, 45, 123456)
     full = {
@@ -168,32 +205,3 @@ def test_upsert_resumes_and_replays(spark, sf001):
 @pytest.mark.parametrize("name", ["epoch_log"])
 def test_epoch_log_schema_declared(spark, sf001, name):
     assert read_table(spark, sf001, name).schema == EPOCH_LOG
-
-
-def test_assemble_dataset_joins_on_key_and_writes_once(spark):
-    from sweepforge.sources.ingest import assemble_dataset
-    feats = spark.createDataFrame([(1, 0.5, 2.0), (2, 0.7, 3.0), (3, 0.9, None)],
-                                  "id long, X1 double, X2 double")
-    targs = spark.createDataFrame([(2, 10.0), (1, 20.0), (4, 30.0)], "id long, Y1 double")
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ds"
-    out = assemble_dataset(feats, targs, "id", ["a", "b", "target"], path)
-    got = {r["id"]: (r["a"], r["b"], r["target"]) for r in out.collect()}
-    assert got == {1: (0.5, 2.0, 20.0), 2: (0.7, 3.0, 10.0), 3: (0.9, None, None),
-                   4: (None, None, 30.0)}
-    again = assemble_dataset(feats.limit(1), targs, "id", ["a", "b", "target"], path)
-    assert again.count() >= 1
-    written = spark.read.option("header", True).csv(path)
-    assert written.count() == 4
-
-
-def test_run_records_json_array(spark):
-    from sweepforge.sources.ingest import read_run_records_json
-    # A made-up results file in the single-array layout.
-    text = ('[{"run_id": 1, "optimizer": "sgd", "test_metric": NaN, '
-            '"train_loss_history": [1.0, Infinity]}, {"run_id": 2, "optimizer": "adabelief"}]')
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with open(os.path.join(folder, "results.json"), "w") as fh:
-        fh.write(text)
-    rows = {r["run_id"]: r for r in read_run_records_json(spark, folder, array=True).collect()}
-    assert math.isnan(rows[1]["test_metric"]) and rows[1]["train_loss_history"][1] == math.inf
-    assert rows[2]["optimizer"] == "adabelief"
