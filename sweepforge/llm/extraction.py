@@ -17,6 +17,7 @@ import html as entities
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,28 +48,57 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "d
 #: Opening one of these ends an open element of the same set within the same parent.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+#: Attributes whose quotes do not pair up end at the next ``>``.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?=>)|[^>]*)>", re.S | re.I)
+PARTS = re.compile(r"[a-z0-9]+")
+#: With one of these, "header" names the heading of an article; a name that starts with one of the others tells about a layout.
+HEADED, LAYOUT = {"article", "post", "entry", "story", "content"}, {"has", "no", "with", "without"}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 
 
+@lru_cache(100_000)
+def surrounds(name: str) -> bool:
+    """Whether a name, or a part of it (``ad-box``, ``user_comments``), marks what surrounds an article."""
+    parts = PARTS.findall(name)
+    if len(parts) < 2:
+        return name in AROUND
+    return parts[0] not in LAYOUT and any(p in AROUND and not (p == "header" and HEADED.intersection(parts)) for p in parts)
+
+
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
-    """The names of an element: its tag, and its classes, id and role."""
+    """The names of an element: its tag, and its classes, id and role. Those of the whole page say nothing."""
+    if tag in ("html", "body"):
+        return ()
     own = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if "=" in attributes else ""
     return (*(() if tag in PLAIN else (tag,)), *own.split())
 
 
+def _text(runs: list[str]) -> str:
+    return SPACE.sub(" ", entities.unescape("".join(runs))).strip()
+
+
 def blocks(html: str | None) -> Iterator[tuple[str | None, tuple[tuple[str, ...], ...]]]:
-    """Text of each block with the names of the elements around it; ``None`` for each tag."""
+    """Text of each block with the names of the elements around it; ``None`` for each tag.
+
+    What an inline element with a surrounding name holds (``<span class="advert">``) is a block of its own.
+    """
     html = html or ""
     stack: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
+    apart: list[str] = []
+    inline: list[str] = []
+    apart_names: tuple[str, ...] = ()
     at = silent = 0
     where: tuple = ()
-    for m in TOKEN.finditer(html):
+    # Behind the last ">" no tag can end.
+    for m in TOKEN.finditer(html, 0, html.rfind(">") + 1):
         if m.start() > at and not silent:
             run = html[at:m.start()]
-            if not where and not run.isspace():
+            if inline:
+                apart.append(run)
+                run = " "
+            elif not where and not run.isspace():
                 where = tuple(names for _, names in stack)
             text.append(run)
         at = m.end()
@@ -77,14 +107,23 @@ def blocks(html: str | None) -> Iterator[tuple[str | None, tuple[tuple[str, ...]
             continue
         if tag in INLINE:
             if tag == "br":
-                text.append(" ")
+                (apart if inline else text).append(" ")
+            elif m[2]:
+                if tag in inline:
+                    del inline[len(inline) - 1 - inline[::-1].index(tag):]
+            elif inline and tag not in VOID:
+                inline.append(tag)
+            elif "=" in m[4] and tag not in VOID and any(map(surrounds, names := _names(tag, m[4])[1:])):
+                inline, apart_names = [tag], names
             if "=" not in m[4] or tag in VOID:
                 continue
-        if text and (tag not in INLINE):
-            block = SPACE.sub(" ", entities.unescape("".join(text))).strip()
+        if tag not in INLINE and (text or apart):
+            block = _text(text)
             if block:
                 yield block, where
-            text, where = [], ()
+            if apart and (block := _text(apart)):
+                yield block, (*(names for _, names in stack), apart_names)
+            text, apart, inline, where = [], [], [], ()
         yield None, ()
         if tag in VOID or tag in INLINE:
             continue
@@ -102,15 +141,16 @@ def blocks(html: str | None) -> Iterator[tuple[str | None, tuple[tuple[str, ...]
                 stack.append((tag, _names(tag, m[4])))
                 silent += tag in SILENT
     if not silent:
-        text.append(html[at:])
-    block = SPACE.sub(" ", entities.unescape("".join(text))).strip()
-    if block:
+        (apart if inline else text).append(html[at:].partition("<!--")[0])
+    if block := _text(text):
         yield block, where
+    if block := _text(apart):
+        yield block, (*(names for _, names in stack), apart_names)
 
 
 def word_weight(names: tuple[tuple[str, ...], ...], weights: dict[str, float]) -> float:
     """The lowest weight among the elements around a word."""
-    return min((weights.get(n, -4.0 if n in AROUND else 1.0) for element in names for n in element), default=1.0)
+    return min((weights.get(n, -4.0 if surrounds(n) else 1.0) for element in names for n in element), default=1.0)
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
@@ -146,7 +186,7 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sa
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             # What surrounds articles is no article text when it stands inside one.
-            rows = [(n, float(t.count(" ") + 1), any("article" in e for e in names) and not any(x in AROUND for e in names for x in e))
+            rows = [(n, float(t.count(" ") + 1), any("article" in e for e in names) and not any(surrounds(x) for e in names for x in e))
                     for page in b.column("html") for t, names in blocks(page.as_py()) if t for e in names for n in e]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ((), (), ()), (pa.string(), pa.float64(), pa.bool_()))], ["name", "words", "inside"])
 
@@ -157,7 +197,7 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "page_id", sa
     for r in counts.collect():
         a, b = r.a, r.n - r.a
         if not (a > 0.02 * r.n and b > 0.02 * r.n):
-            before = BELIEF * (0.02 if r.name in AROUND else 0.7)
+            before = BELIEF * (0.02 if surrounds(r.name) else 0.7)
             weights[r.name] = math.log((a + before) / (b + BELIEF - before))
     return weights
 

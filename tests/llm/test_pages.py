@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
+import time
+import zlib
+
+import zstandard
 
 from sweepforge.llm import extraction, urls, warc
 
@@ -28,6 +33,39 @@ def test_main_text(spark):
     assert extraction.main_text_report(table.limit(0)).count() == 0
 
 
+def test_names_of_inline_elements_and_parts_of_names():
+    page = PAGE % """<div class="page has-sidebar"><div class="post-header"><h1>Title</h1></div><p>One two <span class="advert">Buy <b>this</b> now</span> three
+        <a class="link" href="/x">four</a>.</p><div class="ad-box">Buy more</div><div id="user_comments"><p>I disagree</p></div><p>Five six</p></div>
+        <div class="cookie-banner">We use them</div><div class="sidebar-left"><p>Other things</p></div>"""
+    assert extraction.main_text(page, {}) == "Title\nOne two three four.\nFive six"
+
+
+def test_broken_pages_take_linear_time():
+    pages = ["<a " * 350_000, "<p>Text" + "<a " * 350_000, "<script>" * 130_000, "<!--" * 250_000, "<a \"" * 250_000 + ">", "<head>" * 170_000, "<title " * 150_000, "<" * 1_000_000]
+    for page in pages:
+        begin = time.process_time()
+        extraction.main_text(page, {})
+        list(warc.derive("<r>", "u", "d", page.encode()))
+        assert time.process_time() - begin < 2
+
+
+def test_plain_text_keeps_what_is_no_tag():
+    assert warc.plain_text("<p>if a < b then stop. More words here</p><p>Next <b>one</b></p>") == "if a < b then stop. More words here\nNext one"
+    assert warc.plain_text("<head><title>T</title><body>1 <2 <3") == "1 <2 <3"
+
+
+def test_encoded_bodies_are_decoded():
+    html = ("<p>Grüße " + "and more " * 50).encode()
+    chunked = b"".join(b"%x;x=y\r\n%s\r\n" % (len(c), c) for c in (html[:7], html[7:100], html[100:])) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    cases = [("Content-Encoding: gzip", gzip.compress(html)), ("Content-Encoding: deflate", zlib.compress(html)), ("Content-Encoding: deflate", raw.compress(html) + raw.flush()),
+             ("Content-Encoding: zstd", zstandard.compress(html)), ("Transfer-Encoding: chunked", chunked), ("Content-Encoding: gzip", html), ("Transfer-Encoding: chunked", html)]
+    for header, body in cases:
+        meta, text = warc.derive("<r>", "u", "d", f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{header}\r\n\r\n".encode() + body)
+        assert text[-1] == ("Grüße " + "and more " * 50).strip() and text[6] == meta[6] == warc.digest(body)
+    assert len(list(warc.derive("<r>", "u", "d", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: br\r\n\r\n\x01\x02"))) == 1
+
+
 def test_addresses(spark):
     cases = {
         "http://A.Example.NET/en/1?x=1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
