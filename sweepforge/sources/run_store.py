@@ -12,7 +12,8 @@ winning record per run (latest ``finished_at``, ties to the larger
 * A stop mid-job leaves a delta without a marker, which readers ignore; the
   restart merges the first uncommitted day onward.
 * No merge rewrites earlier data, so a merge costs the size of its batches,
-  not of the table.  :func:`compact` folds the deltas into one snapshot.
+  not of the table.  Once many deltas have gathered, :func:`compact` commits
+  one that replaces them, so reading costs the table and what is new.
 """
 
 from __future__ import annotations
@@ -27,19 +28,23 @@ from ..operators.runs import current_records
 from ..session import list_dir, read_text, write_marker
 
 _MARK = "_committed_"
+_REPLACES = "replaces:"
 #: Days that one merge job commits together; a stop loses no more than their merging.
 DAYS_PER_JOB = 31
+#: Deltas that gather before they are folded into one.
+COMPACT_AFTER = 30
 
 
 def _commits(spark: SparkSession, table: str) -> dict:
-    """Committed delta folder name -> list of days it holds."""
-    out = {}
+    """Committed delta folder name -> list of days it holds, without replaced deltas."""
+    out, replaced = {}, set()
     for n in list_dir(spark, table):
         if n.startswith(_MARK):
             lines = read_text(spark, f"{table}/{n}").split()
             if lines:
-                out[lines[0]] = lines[1:]
-    return out
+                out[lines[0]] = [x for x in lines[1:] if not x.startswith(_REPLACES)]
+                replaced |= {x.removeprefix(_REPLACES) for x in lines[1:] if x.startswith(_REPLACES)}
+    return {n: days for n, days in out.items() if n not in replaced}
 
 
 def committed_days(spark: SparkSession, table: str) -> set:
@@ -130,10 +135,18 @@ def upsert_daily(records: DataFrame, table: str, stop_after: int | None = None,
         pending = pending[:stop_after]
     for i in range(0, len(pending), days_per_job):
         merge_days(records, table, pending[i:i + days_per_job])
+    if len(_commits(spark, table)) > COMPACT_AFTER:
+        compact(spark, table, records.schema)
     return len(pending)
 
 
-def compact(spark: SparkSession, table: str, schema, target: str) -> DataFrame:
-    """Write the current records of ``table`` as one snapshot table at ``target``."""
-    read_current(spark, table, schema).write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+def compact(spark: SparkSession, table: str, schema) -> None:
+    """Replace all committed deltas by one with the current record of each run.
+
+    The replaced folders stay where they are, so running readers are not disturbed.
+    """
+    old = _commits(spark, table)
+    name = f"delta-snapshot-{uuid.uuid4().hex[:8]}"
+    read_current(spark, table, schema).write.parquet(f"{table}/{name}")
+    write_marker(spark, f"{table}/{_MARK}{name}", "\n".join(
+        [name, *sorted({d for days in old.values() for d in days}), *(_REPLACES + n for n in old)]))

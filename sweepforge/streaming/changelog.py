@@ -7,14 +7,24 @@ same rows, so a replay rewrites the same files: nothing is lost or counted
 twice.  Readers reduce the log (winning row per key, latest alert, ...).
 Because no batch rewrites older ones, a micro-batch costs the size of the
 batch, not of the table.
+
+Once many batches have gathered, :func:`compact_log` writes their reduction
+as ``snapshot=<last batch>``. Readers take the newest complete snapshot and the batches
+after it, so reading costs the table and what is new, not its history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import list_dir
+from ..session import list_dir, path_exists
+
+#: Batches that gather before they are folded into a snapshot.
+COMPACT_AFTER = 50
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -22,22 +32,48 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:010d}")
 
 
-def batch_paths(spark: SparkSession, table: str) -> list[str]:
-    return [f"{table}/{n}" for n in list_dir(spark, table) if n.startswith("batch=")]
+def _log_parts(spark: SparkSession, table: str) -> tuple[int, list[str]]:
+    """Number of the newest complete snapshot (-1: none), and the names of the batches after it."""
+    names = list_dir(spark, table)
+    snapshots = [n for n in names if n.startswith("snapshot=") and path_exists(spark, f"{table}/{n}/_SUCCESS")]
+    last = max((int(n.partition("=")[2]) for n in snapshots), default=-1)
+    return last, [n for n in names if n.startswith("batch=") and int(n.partition("=")[2]) > last]
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType,
              with_batch: bool = False) -> DataFrame:
-    """All batches of ``table`` (optionally with the ``batch`` number)."""
-    paths = batch_paths(spark, table)
-    if not paths:
-        fields = list(schema.fields) + ([T.StructField("batch", T.LongType())]
-                                        if with_batch else [])
-        return spark.createDataFrame([], T.StructType(fields))
-    reader = spark.read.schema(schema)
-    if with_batch:
-        return reader.option("basePath", table).parquet(*paths)
-    return reader.parquet(*paths)
+    """The rows of ``table`` (optionally with their ``batch`` number): its snapshot and later batches."""
+    last, batches = _log_parts(spark, table)
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())] * with_batch)
+    log = spark.createDataFrame([], full)
+    if last >= 0:
+        log = spark.read.schema(full).parquet(f"{table}/snapshot={last:010d}")
+    if batches:
+        reader = spark.read.schema(schema)
+        if with_batch:
+            reader = reader.option("basePath", table)
+        log = log.unionByName(reader.parquet(*[f"{table}/{n}" for n in batches]))
+    return log
+
+
+def latest_rows(log: DataFrame, key: str) -> DataFrame:
+    """The row of each key that the last batch wrote, with its ``batch`` number."""
+    return log.groupBy(key).agg(F.max_by(F.struct(*log.columns), "batch").alias("_r")).select("_r.*")
+
+
+def compact_log(spark: SparkSession, table: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame],
+                with_batch: bool = False, after: int | None = None) -> None:
+    """Write a snapshot once more than ``after`` batches have gathered.
+
+    To be called between runs of the stream, when no batch can be replayed.
+    ``reduce`` is the reduction that readers apply; applied to its own result
+    and later batches it must give the same as applied to all.
+    """
+    _last, batches = _log_parts(spark, table)
+    if len(batches) > (COMPACT_AFTER if after is None else after):
+        number = max(int(n.partition("=")[2]) for n in batches)
+        reduce(read_log(spark, table, schema, with_batch)).write.mode("overwrite").parquet(
+            f"{table}/snapshot={number:010d}")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..operators import epoch_log as E
 from ..session import ship_package
 from ..sources.tables import EPOCH_LOG
-from .changelog import read_log, run_available, write_batch
+from .changelog import compact_log, latest_rows, read_log, run_available, write_batch
 
 
 def epoch_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None
@@ -34,9 +34,7 @@ def epoch_log_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 def _history_handler(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(E.winning_epochs(batch), f"{out}/changes", batch_id)
-        seen = batch.groupBy("run_id").agg(F.max("logged_at").alias("logged_at"),
-                                           F.max("attempt").alias("attempt"))
-        write_batch(seen, f"{out}/activity", batch_id)
+        write_batch(_last_activity(batch), f"{out}/activity", batch_id)
     return handle
 
 
@@ -45,6 +43,8 @@ def run_history_stream(spark: SparkSession, source: str, out: str,
     """Run the ingest stream over everything available (resumes from its checkpoint)."""
     run_available(epoch_log_stream(spark, source, files_per_trigger), _history_handler(out),
                   f"{out}/_checkpoint")
+    compact_log(spark, f"{out}/changes", EPOCH_LOG, E.winning_epochs)
+    compact_log(spark, f"{out}/activity", ACTIVITY, _last_activity)
 
 
 def history_table(spark: SparkSession, out: str) -> DataFrame:
@@ -52,12 +52,18 @@ def history_table(spark: SparkSession, out: str) -> DataFrame:
     return E.winning_epochs(read_log(spark, f"{out}/changes", EPOCH_LOG))
 
 
+ACTIVITY = T.StructType([T.StructField("run_id", T.LongType()),
+                         T.StructField("logged_at", T.TimestampType()),
+                         T.StructField("attempt", T.IntegerType())])
+
+
+def _last_activity(log: DataFrame) -> DataFrame:
+    return log.groupBy("run_id").agg(F.max("logged_at").alias("logged_at"),
+                                     F.max("attempt").alias("attempt"))
+
+
 def activity_table(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("run_id", T.LongType()),
-                           T.StructField("logged_at", T.TimestampType()),
-                           T.StructField("attempt", T.IntegerType())])
-    return (read_log(spark, f"{out}/activity", schema).groupBy("run_id")
-            .agg(F.max("logged_at").alias("logged_at"), F.max("attempt").alias("attempt")))
+    return _last_activity(read_log(spark, f"{out}/activity", ACTIVITY))
 
 
 def live_status(spark: SparkSession, out: str) -> DataFrame:
@@ -188,13 +194,10 @@ def run_stop_monitor(spark: SparkSession, source: str, out: str, configs: DataFr
     alerts = rows.groupBy("run_id").applyInPandasWithState(
         _monitor_state_fn, ALERT_SCHEMA, MONITOR_STATE, "update", GroupStateTimeout.NoTimeout)
     run_available(alerts, _alert_sink(out), f"{out}/_checkpoint", output_mode="update")
+    compact_log(spark, f"{out}/alerts", ALERT_SCHEMA, lambda log: latest_rows(log, "run_id"), with_batch=True)
 
 
 def alerts_table(spark: SparkSession, out: str) -> DataFrame:
     """The latest alert per run (each alert was emitted once, when it first held)."""
     log = read_log(spark, f"{out}/alerts", ALERT_SCHEMA, with_batch=True)
-    return (log.groupBy("run_id")
-            .agg(F.max_by(F.struct("stop_epoch", "best_epoch", "best_val_loss"),
-                          F.col("batch")).alias("a"))
-            .where(F.col("a.stop_epoch").isNotNull())
-            .select("run_id", "a.stop_epoch", "a.best_epoch", "a.best_val_loss"))
+    return latest_rows(log, "run_id").where(F.col("stop_epoch").isNotNull()).drop("batch")

@@ -27,7 +27,7 @@ from ..operators.scaling import ScalerStats
 from ..operators.scoring import Network, score
 from ..session import path_exists, read_text, rename, write_bytes
 from ..sources.tables import BANKNOTE_FEATURES, BANKNOTE_SCANS
-from .changelog import read_log, run_available, write_batch
+from .changelog import compact_log, latest_rows, read_log, run_available, write_batch
 
 DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("scans", T.LongType()),
                      T.StructField("hits", T.LongType()), T.StructField("loss", T.DoubleType())])
@@ -80,11 +80,11 @@ def run_quality_stream(spark: SparkSession, source: str, out: str, monitor: Moni
     run_available(scored_days(reader.parquet(source), monitor),
                   lambda batch, number: write_batch(batch, f"{out}/days", number),
                   f"{out}/_checkpoint", output_mode="update")
+    compact_log(spark, f"{out}/days", DAYS, lambda log: latest_rows(log, "day"), with_batch=True)
 
 
 def daily_quality(spark: SparkSession, out: str) -> DataFrame:
     """The latest totals of each day as ``day, scans, accuracy, bce``."""
-    log = read_log(spark, f"{out}/days", DAYS, with_batch=True)
-    last = log.groupBy("day").agg(F.max_by(F.struct("scans", "hits", "loss"), "batch").alias("t"))
-    return last.select("day", "t.scans", (F.col("t.hits") / F.col("t.scans")).alias("accuracy"),
-                       (F.col("t.loss") / F.col("t.scans")).alias("bce"))
+    last = latest_rows(read_log(spark, f"{out}/days", DAYS, with_batch=True), "day")
+    return last.select("day", "scans", (F.col("hits") / F.col("scans")).alias("accuracy"),
+                       (F.col("loss") / F.col("scans")).alias("bce"))

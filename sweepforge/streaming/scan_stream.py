@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions.common import utc_date
 from ..operators.samples import invalid_reason
 from ..sources.tables import BANKNOTE_FEATURES, BANKNOTE_SCANS
-from .changelog import read_log, run_available, write_batch
+from .changelog import compact_log, read_log, run_available, write_batch
 
 SCAN_LOG = T.StructType([T.StructField("scan_id", T.LongType()),
                          T.StructField("day", T.DateType()),
@@ -36,6 +36,7 @@ def run_scan_stream(spark: SparkSession, source: str, out: str,
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
     run_available(r.parquet(source), _handler(out), f"{out}/_checkpoint")
+    compact_log(spark, f"{out}/scans", SCAN_LOG, lambda log: log.dropDuplicates(["scan_id"]))
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -21,6 +21,7 @@ from sweepforge.sources import run_store
 from sweepforge.sources.sinks import (read_full_json, read_summary_csv, write_full_json,
                                       write_summary_csv)
 from sweepforge.sources.tables import EPOCH_LOG, RUN_RECORDS, read_table
+from sweepforge.streaming import changelog
 from sweepforge.streaming import epoch_stream as ES
 from sweepforge.streaming import quality_stream as QS
 from sweepforge.streaming import scan_stream as SS
@@ -106,6 +107,44 @@ def test_scan_counts_stream(spark, sf001):
     assert got == want
 
 
+def test_compacted_logs_and_tables_read_the_same(spark, sf001, monkeypatch):
+    """With a snapshot after every run, histories, activity, alerts and counts stay as they are."""
+    log, scans = read_table(spark, sf001, "epoch_log"), read_table(spark, sf001, "banknote_scans")
+    configs = read_table(spark, sf001, "experiment_configs")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    logs = _split_files(spark, log, 4, work)
+    deliveries = _split_files(spark, scans, 4, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    found = []
+    for after in (0, 1000):
+        monkeypatch.setattr(changelog, "COMPACT_AFTER", after)
+        out = os.path.join(work, f"out-{after}")
+        for n in (2, 3, 4):
+            _feed(logs, f"{out}/logs", n)
+            _feed(deliveries, f"{out}/scans", n)
+            ES.run_history_stream(spark, f"{out}/logs", f"{out}/history", files_per_trigger=1)
+            ES.run_stop_monitor(spark, f"{out}/logs", f"{out}/monitor", configs, files_per_trigger=1)
+            SS.run_scan_stream(spark, f"{out}/scans", f"{out}/counts", files_per_trigger=1)
+        snapshots = [n for t in ("history/changes", "history/activity", "monitor/alerts", "counts/scans") for n in os.listdir(f"{out}/{t}") if n.startswith("snapshot=")]
+        assert len(snapshots) == (12 if after == 0 else 0)
+        # A snapshot that was not finished is ignored.
+        os.makedirs(f"{out}/history/changes/snapshot=0000000099")
+        found.append([sorted(map(repr, t.collect())) for t in (ES.history_table(spark, f"{out}/history"), ES.activity_table(spark, f"{out}/history"),
+                                                              ES.alerts_table(spark, f"{out}/monitor"), SS.daily_counts(spark, f"{out}/counts"))])
+    assert all(found[0]) and found[0] == found[1]
+
+
+def test_compacted_results_table(spark, sf001, monkeypatch):
+    records = read_table(spark, sf001, "run_records")
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "results")
+    monkeypatch.setattr(run_store, "COMPACT_AFTER", 2)
+    days = len(run_store.batch_days(records))
+    assert run_store.upsert_daily(records, table, stop_after=4, days_per_job=1) == 4
+    assert len(run_store._commits(spark, table)) == 1
+    assert run_store.upsert_daily(records, table) == days - 4 and run_store.upsert_daily(records, table) == 0
+    want = current_records(records)
+    assert sorted(map(repr, run_store.read_current(spark, table, RUN_RECORDS).collect())) == sorted(map(repr, want.collect()))
+
+
 @pytest.mark.parametrize("hidden", [3, 400])
 def test_quality_stream_counts_each_scan_once(spark, sf001, hidden):
     scans = read_table(spark, sf001, "banknote_scans")
