@@ -14,8 +14,8 @@ left over, the sketch was too small, and a larger one is built.
 The fingerprint is a small sketch of fixed size, enough for versions that differ
 in a few paragraphs. Texts are compared by their fingerprints first, and by
 larger sketches of all their digests only where those do not suffice. For these,
-digests are first dealt into small groups by value, one sketch a group, so the
-work on a text grows with its length even if nearly all of it differs.
+digests are first sorted and dealt once into small groups of neighbouring values, one sketch a
+group, so the work on a text grows with its length even if nearly all of it differs.
 
 Everything is a Column expression. Defined cases: a null text is the empty text,
 which has one empty paragraph; equal texts have equal fingerprints and likeness 1.
@@ -146,21 +146,33 @@ def _differing(a: Column, b: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), _unknown(), attempt)
 
 
+def _dealt(digests: Column, groups: Column) -> Column:
+    """Digests in ascending order, and how many come before each of ``groups`` equal ranges of values (and the end)."""
+    ids = F.transform(digests, lambda d: F.least(F.floor((d / 2.0 ** 64 + 0.5) * groups).cast("int"), groups - 1) * 2 + 1)
+    # Ids are odd. An even marker for each range sorts before them; it comes after all smaller ids and markers.
+    marked = F.sort_array(F.concat(ids, F.transform(F.sequence(F.lit(0), groups), lambda g: g * 2)))
+    before = F.transform(marked, lambda x, i: F.when(x % 2 == 0, i - F.shiftright(x, 1)))
+    starts = F.filter(before, lambda n: n.isNotNull())
+    return F.struct(F.sort_array(digests).alias("digests"), starts.alias("starts"))
+
+
 def likeness(a: Column, b: Column, cells_a: Column, cells_b: Column) -> Column:
     """Shared paragraphs over all paragraphs of two digest sets (0 to 1), from their subtracted sketches.
 
     ``cells_a`` and ``cells_b`` are the sets' fixed sketches, which are tried first.
     """
     groups = F.ceil((F.size(a) + F.size(b)) / GROUP).cast("int")
+    zero = F.struct(F.lit(0).alias("only_a"), F.lit(0).alias("only_b"))
 
-    def part(g: Column) -> Column:
-        mine = lambda digests: F.filter(digests, lambda d: F.pmod(d, groups) == g)
-        return F.when(groups == 1, _differing(a, b)).otherwise(_let(
-            F.struct(mine(a).alias("a"), mine(b).alias("b")), lambda x: _differing(x["a"], x["b"])))
+    def add_up(dealt: Column) -> Column:
+        def part(g: Column) -> Column:
+            mine = lambda x: F.slice(x["digests"], x["starts"][g] + 1, x["starts"][g + 1] - x["starts"][g])
+            return _let(F.struct(mine(dealt["a"]).alias("a"), mine(dealt["b"]).alias("b")), lambda x: _differing(x["a"], x["b"]))
 
-    zero = F.struct(F.lit(0).alias("only_a"), F.lit(0).alias("only_b"))
-    total = F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), part), zero, lambda t, p: F.struct(
-        (t["only_a"] + p["only_a"]).alias("only_a"), (t["only_b"] + p["only_b"]).alias("only_b")))
+        return F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), part), zero, lambda t, p: F.struct(
+            (t["only_a"] + p["only_a"]).alias("only_a"), (t["only_b"] + p["only_b"]).alias("only_b")))
+
+    total = _let(F.struct(_dealt(a, groups).alias("a"), _dealt(b, groups).alias("b")), add_up)
     stored = _recovered(cells_a, cells_b, F.lit(CELLS // 3), F.lit(0))
     counts = _let(stored, lambda s: F.when(s["only_a"].isNotNull(), s).otherwise(total))
     return _let(counts, lambda t: (F.size(a) - t["only_a"]) / (F.size(a) + t["only_b"]))
