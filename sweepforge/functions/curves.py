@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .common import col_, is_finite
 
@@ -57,22 +58,28 @@ def convergence_epoch(h) -> Column:
             .otherwise(conv)).cast("int")
 
 
-def stop_replay(val, train, patience, min_delta, guard, epochs=None) -> Column:
-    """Replay early stopping over a validation (and training) loss history.
+#: State of the early-stopping rule: last epoch walked, best losses, stall counters and the stop, if any.
+STOP_FOLD = T.StructType([
+    T.StructField("e", T.IntegerType()), T.StructField("best", T.DoubleType()),
+    T.StructField("best_epoch", T.IntegerType()), T.StructField("wait", T.IntegerType()),
+    T.StructField("streak", T.IntegerType()), T.StructField("best_train", T.DoubleType()),
+    T.StructField("stop", T.IntegerType())])
+
 
-    Walks epochs in order with ``best = +inf``.  Epoch ``e`` improves when
+def stop_fold(val, train, patience, min_delta, guard, epochs=None, start=None) -> Column:
+    """State of the early-stopping rule (a ``STOP_FOLD``) after a stretch of a run's history.
+
+    Walks epochs in order, from the state ``start`` or, where that is missing,
+    with ``best = +inf``.  Epoch ``e`` improves when
     ``val < best - min_delta`` (NaN never): best and best_epoch move and the
     stall counters reset.  Otherwise, within the warm-up guard the counters
     reset; after it ``wait`` grows and ``streak`` grows while training loss
     still improves.  The walk stops at the first ``e > guard`` with
-    ``wait >= patience``.
+    ``wait >= patience``; its state then stays as it is.
 
     Epoch numbers are the 1-based positions, or the values of ``epochs``
     (an array aligned with ``val``) when given, so logged curves with gaps
     keep their own epoch labels.
-
-    Returns a struct ``(stop_epoch, best_epoch, best_val, streak, improved)``
-    where ``stop_epoch`` is NULL when the run never stops.
     """
     val = col_(val)
     train = col_(train)
@@ -112,7 +119,16 @@ def stop_replay(val, train, patience, min_delta, guard, epochs=None) -> Column:
                        best_train.alias("best_train"), stop.alias("stop"))
         return F.when(stopped, acc).otherwise(nxt)
 
-    folded = F.aggregate(pairs, init, step)
+    return F.aggregate(pairs, init if start is None else F.coalesce(start, init), step)
+
+
+def stop_replay(val, train, patience, min_delta, guard, epochs=None) -> Column:
+    """Early stopping replayed over a whole history; see :func:`stop_fold` for the rule.
+
+    Returns a struct ``(stop_epoch, best_epoch, best_val, streak, improved)``
+    where ``stop_epoch`` is NULL when the run never stops.
+    """
+    folded = stop_fold(val, train, patience, min_delta, guard, epochs)
     return F.struct(
         folded["stop"].alias("stop_epoch"),
         folded["best_epoch"].alias("best_epoch"),

@@ -27,9 +27,14 @@ from ..session import list_dir, path_exists
 COMPACT_AFTER = 50
 
 
+def batch_path(table: str, batch_id: int) -> str:
+    """Folder of micro-batch ``batch_id`` of ``table``."""
+    return f"{table}/batch={batch_id:010d}"
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write (or rewrite) micro-batch ``batch_id`` of ``table``."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:010d}")
+    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
 def _log_parts(spark: SparkSession, table: str) -> tuple[int, list[str]]:

@@ -3,11 +3,9 @@
 The ingest stream reduces each micro-batch to its winning row per
 (run_id, epoch) and appends it to a change log; the history table, live run
 status and optimizer summary are reductions of that log.  The early-stop
-monitor is a stateful stream (``applyInPandasWithState``): each run's state
-holds its winning epochs and the last alert, so an alert is emitted once and
-re-emitted only if late rows change it.  Late rows are applied like any
-other (no watermark drops them); a run's curve is always re-walked in epoch
-order.
+monitor keeps the state of the stop rule for each run and carries it on over
+the epochs of each micro-batch.  Late rows are applied like any other (no
+watermark drops them); only they make a run's curve be walked again from its start.
 """
 
 from __future__ import annotations
@@ -16,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.curves import STOP_FOLD, stop_fold
 from ..operators import epoch_log as E
-from ..session import ship_package
 from ..sources.tables import EPOCH_LOG
-from .changelog import compact_log, latest_rows, read_log, run_available, write_batch
+from .changelog import batch_path, compact_log, latest_rows, read_log, run_available, write_batch
 
 
 def epoch_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None
@@ -103,98 +101,72 @@ def stop_alerts(winners: DataFrame, settings: DataFrame) -> DataFrame:
             .select("run_id", F.col("stop_epoch").cast("int"), "best_epoch", "best_val_loss"))
 
 
-MONITOR_STATE = ("epochs array<int>, attempts array<int>, vals array<double>, "
-                 "trains array<double>, alert array<double>")
+_WATCHED = ("run_id", "epoch", "attempt", "config_id", "val_loss", "train_loss")
+WATCHED_EPOCHS = T.StructType([EPOCH_LOG[c] for c in _WATCHED])
+STOP_STATES = T.StructType([
+    EPOCH_LOG["run_id"], EPOCH_LOG["config_id"],
+    T.StructField("fold", STOP_FOLD), T.StructField("changed", T.BooleanType())])
 
 
-def replay_walk(epochs, vals, trains, patience: int, min_delta: float, guard: int):
-    """The stop rule over one run's winning epochs, walked in epoch order.
+def _watched_curves(epochs: DataFrame, known: DataFrame) -> DataFrame:
+    """Per run of ``epochs`` its curve and config, and the state ``known`` of the run, if any."""
+    config = epochs.groupBy("run_id").agg(F.max_by("config_id", "epoch").alias("config_id"))
+    return E.run_curves(epochs).join(config, "run_id").join(known, "run_id", "left")
 
-    Returns ``(stop_epoch, best_epoch, best_val)`` or ``None`` when the run
-    does not stop within its logged epochs.  Same rule as
-    :func:`sweepforge.functions.curves.stop_replay`.
-    """
-    best, best_epoch, wait = float("inf"), None, 0
-    for e, v in sorted(zip(epochs, vals)):
-        if v is not None and v == v and v < best - min_delta:
-            best, best_epoch, wait = v, e, 0
-        elif e <= guard:
-            wait = 0
-        else:
-            wait += 1
-        if e > guard and wait >= patience:
-            return e, best_epoch, best
-    return None
-
-
-def _monitor_state_fn(key, frames, state):
-    """Per run: merge new rows (highest attempt wins per epoch), re-walk, emit changes.
-
-    Missing validation losses arrive as NaN here; neither NaN nor NULL ever
-    improves, so both follow the same rule.  When late rows withdraw a stop,
-    a row with a NULL stop_epoch retracts the earlier alert.
+
+def _monitor_handler(out: str, settings: DataFrame):
+    """Carry each run's stop state on over a micro-batch, and write the alerts that this changes.
+
+    Only the batch's own epochs are walked. Runs that get an epoch at or before
+    the last one walked, or another config, are walked again from their start.
     """
-    import pandas as pd
-
-    if state.exists:
-        epochs, attempts, vals, trains, alert = state.get
-        cur = {int(e): (int(a), v, t) for e, a, v, t in zip(epochs, attempts, vals, trains)}
-        alert = list(alert) if alert is not None else None
-    else:
-        cur, alert = {}, None
-    settings = None
-    for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            e, a = int(row.epoch), int(row.attempt)
-            if e not in cur or a > cur[e][0]:
-                cur[e] = (a, float(row.val_loss), float(row.train_loss))
-            settings = (int(row.patience), float(row.min_delta), int(row.guard))
-    eps = sorted(cur)
-    res = (replay_walk(eps, [cur[e][1] for e in eps], [cur[e][2] for e in eps], *settings)
-           if settings else None)
-    new = None if res is None else [float(res[0]),
-                                    float("nan") if res[1] is None else float(res[1]),
-                                    float(res[2])]
-    state.update((eps, [cur[e][0] for e in eps], [cur[e][1] for e in eps],
-                  [cur[e][2] for e in eps], new))
-    same = (new is None and alert is None) or (
-        new is not None and alert is not None
-        and all(x == y or (x != x and y != y) for x, y in zip(new, alert)))
-    if same:
-        return
-    if new is None:
-        yield pd.DataFrame({"run_id": [key[0]], "stop_epoch": [None], "best_epoch": [None],
-                            "best_val_loss": [None]})
-    else:
-        yield pd.DataFrame({"run_id": [key[0]], "stop_epoch": [int(res[0])],
-                            "best_epoch": [res[1]], "best_val_loss": [res[2]]})
-
-
-def _alert_sink(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/alerts", batch_id)
+        spark = batch.sparkSession
+        write_batch(E.winning_epochs(batch.select(*_WATCHED)).select(*_WATCHED), f"{out}/epochs", batch_id)
+        new = spark.read.schema(WATCHED_EPOCHS).parquet(batch_path(f"{out}/epochs", batch_id))
+        # A batch that is replayed starts from the states before it.
+        states = read_log(spark, f"{out}/states", STOP_STATES, with_batch=True).where(F.col("batch") < batch_id)
+        known = latest_rows(states, "run_id").select(
+            "run_id", F.col("fold").alias("known"), F.col("config_id").alias("known_config"))
+        curves = _watched_curves(new, known)
+        follows = ((F.element_at("epochs", 1) > F.col("known.e"))
+                   & F.col("config_id").eqNullSafe(F.col("known_config")))
+        late = F.col("known").isNotNull() & ~F.coalesce(follows, F.lit(False))
+        walks = curves.where(~late).withColumn("start", F.col("known"))
+        again = curves.where(late).select("run_id")
+        if not again.isEmpty():
+            log = read_log(spark, f"{out}/epochs", WATCHED_EPOCHS).join(again, "run_id", "left_semi")
+            walks = walks.unionByName(_watched_curves(E.winning_epochs(log), known)
+                                      .withColumn("start", F.lit(None).cast(STOP_FOLD)))
+        fold = stop_fold("val", "train", F.col("patience"), F.col("min_delta"), F.col("guard"),
+                         epochs="epochs", start=F.col("start"))
+        # best and best_epoch matter only once the run has stopped.
+        alert = lambda s: F.when(s["stop"].isNotNull(), F.struct(s["stop"], s["best_epoch"], s["best"]))
+        # Runs without settings keep a state, too, but never stop.
+        write_batch(walks.join(settings, "config_id", "left").withColumn("fold", fold).select(
+            "run_id", "config_id", "fold",
+            (~alert(F.col("fold")).eqNullSafe(alert(F.col("known")))).alias("changed")), f"{out}/states", batch_id)
+        done = spark.read.schema(STOP_STATES).parquet(batch_path(f"{out}/states", batch_id))
+        stopped = F.col("fold.stop").isNotNull()
+        write_batch(done.where("changed").select(
+            "run_id", F.col("fold.stop").alias("stop_epoch"),
+            F.when(stopped, F.col("fold.best_epoch")).alias("best_epoch"),
+            F.when(stopped, F.col("fold.best")).alias("best_val_loss")), f"{out}/alerts", batch_id)
     return handle
 
 
 def run_stop_monitor(spark: SparkSession, source: str, out: str, configs: DataFrame,
                      files_per_trigger: int | None = None) -> None:
-    """Stateful stream: one state per run holds its winning epochs and last alert.
+    """Raise an alert for each run that its own settings would stop.
 
-    Log rows join the (static) per-config stopping settings; each run's
-    state is bounded by its epoch count.  An alert is emitted when a run's
-    stop first holds, and again only if late or resumed rows change it.
+    An alert is written when a run's stop first holds, and again only if late
+    or resumed rows change it; one with a NULL ``stop_epoch`` takes it back.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_package(spark)
-    settings = stop_settings(configs)
-    rows = (epoch_log_stream(spark, source, files_per_trigger)
-            .select("run_id", "config_id", "epoch", "attempt", "val_loss", "train_loss")
-            .join(settings, "config_id"))
-    alerts = rows.groupBy("run_id").applyInPandasWithState(
-        _monitor_state_fn, ALERT_SCHEMA, MONITOR_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(alerts, _alert_sink(out), f"{out}/_checkpoint", output_mode="update")
-    compact_log(spark, f"{out}/alerts", ALERT_SCHEMA, lambda log: latest_rows(log, "run_id"), with_batch=True)
+    run_available(epoch_log_stream(spark, source, files_per_trigger), _monitor_handler(out, stop_settings(configs)),
+                  f"{out}/_checkpoint")
+    compact_log(spark, f"{out}/epochs", WATCHED_EPOCHS, lambda log: E.winning_epochs(log).select(*_WATCHED))
+    for table, schema in (("states", STOP_STATES), ("alerts", ALERT_SCHEMA)):
+        compact_log(spark, f"{out}/{table}", schema, lambda log: latest_rows(log, "run_id"), with_batch=True)
 
 
 def alerts_table(spark: SparkSession, out: str) -> DataFrame:

@@ -85,6 +85,35 @@ def test_stop_monitor_alerts_once(spark, sf001):
                      got.columns)
 
 
+def test_stop_monitor_carries_states_on(spark):
+    """Batches in order, a late epoch, a new attempt, a replayed batch: always the stop of the whole curve."""
+    from datetime import datetime
+
+    settings = spark.createDataFrame([(1, 2, 0.0, 1), (2, None, 0.0, 1)], "config_id long, patience int, min_delta double, guard int").where("patience IS NOT NULL")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    columns = ES.WATCHED_EPOCHS.fieldNames()
+    seen, handle = [], ES._monitor_handler(out, settings)
+
+    def feed(batch_id, *rows):
+        batch = spark.createDataFrame([{"logged_at": datetime(2024, 1, 1), **dict(zip(columns, r))} for r in rows], ES.EPOCH_LOG)
+        handle(batch, batch_id)
+        handle(batch, batch_id)  # a replay changes nothing
+        seen.extend(rows)
+        log = spark.createDataFrame(list(dict.fromkeys(seen)), ES.WATCHED_EPOCHS)
+        want = {tuple(r) for r in ES.stop_alerts(E.winning_epochs(log), settings).collect()}
+        assert {tuple(r) for r in ES.alerts_table(spark, out).collect()} == want
+        raised = spark.read.parquet(f"{out}/alerts/batch={batch_id:010d}").collect()
+        return want, sorted((r.run_id, r.stop_epoch) for r in raised)
+
+    row = lambda run, epoch, loss, attempt=1, config=1: (run, epoch, attempt, config, loss, loss)
+    assert feed(0, row(7, 1, 5.0), row(7, 2, 4.0), row(8, 1, 1.0), row(9, 1, 1.0, config=2)) == (set(), [])
+    assert feed(1, row(7, 3, 4.5), row(8, 2, 2.0), row(8, 4, float("nan")), row(9, 5, 9.0, config=2)) == ({(8, 4, 1, 1.0)}, [(8, 4)])
+    assert feed(2, row(7, 4, 4.5), row(8, 5, 3.0)) == ({(7, 4, 2, 4.0), (8, 4, 1, 1.0)}, [(7, 4)])
+    # Run 8 gets a missing epoch that improves, run 7 another attempt at its third: both stops are taken back.
+    assert feed(3, row(8, 3, 0.5), row(7, 3, 1.0, attempt=2)) == ({(8, 5, 3, 0.5)}, [(7, None), (8, 5)])
+    assert feed(4, row(7, 5, 2.0)) == ({(7, 5, 3, 1.0), (8, 5, 3, 0.5)}, [(7, 5)])
+
+
 def test_scan_counts_stream(spark, sf001):
     scans = read_table(spark, sf001, "banknote_scans")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
