@@ -23,6 +23,8 @@ which has one empty paragraph; equal texts have equal fingerprints and likeness
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,9 @@ from sweepforge.llm.store import saved
 #: Cells of a published fingerprint, in three rows.
 CELLS = 12
 #: Digests of both versions together that one group is meant to hold.
-GROUP = 24
+GROUP = 8
+#: Cells for each digest in a group's first sketch, and further cells in each row.
+SPARE, MARGIN = 1.5, 2
 #: Each retry doubles the cells and hashes anew; after this many the recovery is given up as NULL.
 RETRIES = 16
 #: Lines of more characters than this are cut, into pieces of half as many to about four times as many.
@@ -63,38 +67,32 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _slot(digest: Column, row: int, width: Column, seed: Column) -> Column:
-    """The cell of ``digest`` in one of the three rows of a sketch."""
-    return (F.pmod(F.xxhash64(digest, seed + row), width) + width * row).cast("int")
-
-
 def _keys(digests: Column, width: Column, seed: Column) -> Column:
+    """Each digest with its check and its cell in each of the three rows of a sketch."""
     return F.transform(digests, lambda d: F.struct(
         d.alias("d"), F.xxhash64(d, F.lit("check")).alias("check"),
-        *[_slot(d, r, width, seed).alias(f"s{r}") for r in range(3)]))
+        F.array(*[F.pmod(F.xxhash64(d, seed + r), width).cast("int") for r in range(3)]).alias("slots")))
 
 
-def _in_cell(key: Column, cell: Column) -> Column:
-    return (key["s0"] == cell) | (key["s1"] == cell) | (key["s2"] == cell)
+def _cell(n: Column, d: Column, check: Column) -> Column:
+    return F.struct(n.alias("n"), d.alias("d"), check.alias("check"))
 
 
 def sketch(digests: Column, width: Column, seed: Column) -> Column:
-    """Cells ``(n, d, check)`` of three rows of ``width`` cells each."""
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("check"))
+    """Three rows of ``width`` cells ``(n, d, check)`` each."""
+    zero = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long"))
 
-    def cell(keys: Column, at: Column) -> Column:
-        return F.aggregate(keys, zero, lambda c, k: F.when(_in_cell(k, at), F.struct(
-            (c["n"] + 1).alias("n"), c["d"].bitwiseXOR(k["d"]).alias("d"),
-            c["check"].bitwiseXOR(k["check"]).alias("check"))).otherwise(c))
+    def cell(keys: Column, row: Column, at: Column) -> Column:
+        return F.aggregate(keys, zero, lambda c, k: F.when(k["slots"][row] == at, _cell(
+            c["n"] + 1, c["d"].bitwiseXOR(k["d"]), c["check"].bitwiseXOR(k["check"]))).otherwise(c))
 
-    return _let(_keys(digests, width, seed), lambda keys: F.transform(
-        F.sequence(F.lit(0), (width * 3 - 1).cast("int")), lambda at: cell(keys, at)))
+    return _let(_keys(digests, width, seed), lambda keys: F.transform(F.sequence(F.lit(0), F.lit(2)), lambda row: F.transform(
+        F.sequence(F.lit(0), width - 1), lambda at: cell(keys, row, at))))
 
 
 def _subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"),
-        x["check"].bitwiseXOR(y["check"]).alias("check")))
+    return F.zip_with(a, b, lambda v, w: F.zip_with(v, w, lambda x, y: _cell(
+        x["n"] - y["n"], x["d"].bitwiseXOR(y["d"]), x["check"].bitwiseXOR(y["check"]))))
 
 
 def _peel(cells: Column, width: Column, seed: Column) -> Column:
@@ -105,22 +103,23 @@ def _peel(cells: Column, width: Column, seed: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["d"], F.lit("check")))
 
     def remove(found: Column, state: Column) -> Column:
-        def less(c: Column, at: Column) -> Column:
-            return F.aggregate(found, c, lambda left, k: F.when(_in_cell(k, at), F.struct(
-                (left["n"] - k["n"]).alias("n"), left["d"].bitwiseXOR(k["d"]).alias("d"),
-                left["check"].bitwiseXOR(k["check"]).alias("check"))).otherwise(left))
+        def less(c: Column, row: Column, at: Column) -> Column:
+            return F.aggregate(found, c, lambda left, k: F.when(k["key"]["slots"][row] == at, _cell(
+                left["n"] - k["n"], left["d"].bitwiseXOR(k["key"]["d"]),
+                left["check"].bitwiseXOR(k["key"]["check"]))).otherwise(left))
         a = F.size(F.filter(found, lambda k: k["n"] == 1))
-        return F.struct(F.transform(state["cells"], less).alias("cells"), (state["only_a"] + a).alias("only_a"),
+        left = F.transform(state["cells"], lambda cs, row: F.transform(cs, lambda c, at: less(c, row, at)))
+        return F.struct(left.alias("cells"), (state["only_a"] + a).alias("only_a"),
                         (state["only_b"] + F.size(found) - a).alias("only_b"), (F.size(found) > 0).alias("live"))
 
     def step(state: Column, _: Column) -> Column:
-        found = F.transform(F.array_distinct(F.filter(state["cells"], single)), lambda c: F.struct(
-            c["n"].alias("n"), c["d"].alias("d"), c["check"].alias("check"),
-            *[_slot(c["d"], r, width, seed).alias(f"s{r}") for r in range(3)]))
+        alone = F.array_distinct(F.filter(F.flatten(state["cells"]), single))
+        found = _let(alone, lambda cs: F.zip_with(cs, _keys(F.transform(cs, lambda c: c["d"]), width, seed),
+                                                  lambda c, key: F.struct(c["n"].alias("n"), key.alias("key"))))
         return F.when(state["live"], _let(found, lambda f: remove(f, state))).otherwise(state)
 
     # Every live step recovers a digest, and no more digests than cells can be recovered.
-    return F.aggregate(F.sequence(F.lit(0), (width * 3).cast("int")), start, step)
+    return F.aggregate(F.sequence(F.lit(0), width * 3), start, step)
 
 
 def _unknown() -> Column:
@@ -130,18 +129,20 @@ def _unknown() -> Column:
 def _recovered(a: Column, b: Column, width: Column, seed: Column) -> Column:
     """Numbers of digests only in sketch ``a`` and only in ``b``, or NULLs if peeling leaves cells over."""
     return _let(_peel(_subtract(a, b), width, seed), lambda p: F.when(
-        F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["d"] != 0)), _unknown()).otherwise(
+        F.exists(F.flatten(p["cells"]), lambda c: (c["n"] != 0) | (c["d"] != 0)), _unknown()).otherwise(
         F.struct(p["only_a"].alias("only_a"), p["only_b"].alias("only_b"))))
 
 
 def _differing(a: Column, b: Column) -> Column:
-    """Numbers of digests only in ``a`` and only in ``b``, recovered by peeling."""
-    both = F.size(a) + F.size(b)
+    """Numbers of digests only in ``a`` and only in ``b``, recovered by peeling.
 
+    The first sketch is wide enough for most pairs that share nothing.
+    """
     def attempt(state: Column, retry: Column) -> Column:
-        width = F.floor((both / 4 + 2) * F.pow(F.lit(2.0), retry)).cast("int")
-        return F.when(state["only_a"].isNotNull(), state).otherwise(
-            _recovered(sketch(a, width, retry * 3), sketch(b, width, retry * 3), width, retry * 3))
+        width = F.floor(((F.size(a) + F.size(b)) * SPARE / 3 + MARGIN) * F.pow(F.lit(2.0), retry)).cast("int")
+        return F.when(state["only_a"].isNotNull(), state).otherwise(_let(
+            F.struct(width.alias("width"), (retry * 3).alias("seed")), lambda x: _recovered(
+                sketch(a, x["width"], x["seed"]), sketch(b, x["width"], x["seed"]), x["width"], x["seed"])))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), _unknown(), attempt)
 
@@ -185,13 +186,15 @@ def fixed_sketch(digests: Column) -> Column:
 
 def fingerprint(cells: Column) -> Column:
     """A fixed sketch as text: count, XOR of digests and XOR of checks of each cell in hex."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(
+    return F.array_join(F.transform(F.flatten(cells), lambda c: F.concat_ws(
         ".", F.hex(c["n"]), F.lower(F.hex(c["d"])), F.lower(F.hex(c["check"])))), "-")
 
 
-def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", text: str = "text",
+              derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add ``next``, a struct of the ``columns`` of the document that follows in descending ``key`` order.
 
+    ``derive`` adds columns to the documents, once for each, before they are put in order.
     The first document follows the last. Equal keys are ordered by a hash of
     the text, and null keys come last. Documents are dealt into ranges of
     neighbouring keys; each range also gets the first document of the range
@@ -201,7 +204,8 @@ def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", text: st
     rows = docs.withColumns({"order_key": order_key, "tie": tie})
     n, total, least = docs.agg(F.count("*"), F.sum(F.octet_length(text)), F.min(order_key)).first()
     if not n:
-        return docs.withColumn("next", F.lit(None).cast(docs.select(F.struct(*columns)).schema[0].dataType))
+        none = derive(docs)
+        return none.withColumn("next", F.lit(None).cast(none.select(F.struct(*columns)).schema[0].dataType))
     parts = int((total or 0) // RANGE_BYTES) + 1
     cuts = rows.agg(F.percentile_approx("order_key", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))).first()[0] if parts > 1 else []
     splits = [float("-inf"), *sorted({c for c in cuts if c > least}), float("inf")]
@@ -214,7 +218,7 @@ def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id", text: st
                           F.coalesce(F.lead("range").over(above), F.min("range").over(Window.partitionBy())).alias("closes"))
     closing = (ranged.join(F.broadcast(heads), F.col(key).eqNullSafe(F.col("head_key")) & (F.col("tie") == F.col("head_tie")))
                .withColumn("range", F.col("closes")).drop("head_key", "head_tie", "closes"))
-    both = ranged.withColumn("head", F.lit(0)).unionByName(closing.withColumn("head", F.lit(1)))
+    both = derive(ranged.withColumn("head", F.lit(0)).unionByName(closing.withColumn("head", F.lit(1))))
     down = Window.partitionBy("range").orderBy("head", F.col(key).desc_nulls_last(), F.col("tie").desc())
     return (both.withColumn("next", F.lead(F.struct(*columns)).over(down)).where("head = 0")
             .drop("head", "range", "order_key", "tie"))
@@ -227,9 +231,10 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     document that follows in descending id order.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("digests", paragraph_digests(F.col("text"))).withColumn("cells", fixed_sketch(F.col("digests")))
+    sketched = lambda d: (d.withColumn("digests", paragraph_digests(F.col("text")))
+                          .withColumn("cells", fixed_sketch(F.col("digests"))))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    paired = (with_next(rows, ["text", "digests", "cells"]).withColumn("n_chars", F.char_length("text"))
+    paired = (with_next(rows, ["text", "digests", "cells"], derive=sketched).withColumn("n_chars", F.char_length("text"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half),
                                              F.substring("next.text", F.lit(1), half)))
               .withColumn("edited_digests", paragraph_digests(F.col("edited")))
