@@ -77,7 +77,7 @@ def history_df(spark: SparkSession, results) -> DataFrame:
 
 
 def fit_on_prepared(prepared: DataFrame, key: str, features: list[str], specs,
-                    shards: int = TR.SHARDS):
+                    shards: int | None = None):
     """Train ``specs`` on the split ``train`` with validation on ``val``."""
     train = prepared.where(F.col("split") == "train")
     val = prepared.where(F.col("split") == "val")
@@ -98,7 +98,7 @@ def split_report(spark: SparkSession, prepared: DataFrame, features: list[str],
     return rep
 
 
-def _train_best(spark, root, task, out_dir=None, shards=TR.SHARDS):
+def _train_best(spark, root, task, out_dir=None, least_shards=TR.SHARDS):
     if task == "classification":
         b = prepared_classification(spark, root)
         key, feats, loss, out_act = "scan_id", BANKNOTE_FEATURES, "bce", "sigmoid"
@@ -109,6 +109,7 @@ def _train_best(spark, root, task, out_dir=None, shards=TR.SHARDS):
                       loss=loss, optimizer="adabelief", learning_rate=0.01, batch_size=64,
                       epochs=100, early_stopping=True, patience=10, min_delta=1e-4, guard=20)
     prepared = b["prepared"].persist()
+    shards = TR.shard_count(prepared.where(F.col("split") == "train"), least_shards)
     result = fit_on_prepared(prepared, key, feats, [spec], shards)[0]
     out_dir = out_dir or job_dir(spark, f"train_best_{task}", root)
     _weights_df(spark, result.weights, "weight").write.mode("overwrite").parquet(
@@ -118,28 +119,30 @@ def _train_best(spark, root, task, out_dir=None, shards=TR.SHARDS):
     rep = split_report(spark, prepared, feats, result, task)
     rep.write.mode("overwrite").parquet(f"{out_dir}/report")
     prepared.unpersist()
-    return spark.read.parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report"), shards
 
 
 def train_best_classifier(spark: SparkSession, root: str) -> DataFrame:
     """4 -> 32 sigmoid -> 1 sigmoid, BCE, AdaBelief 0.01, batch 64, early stopping."""
-    return _train_best(spark, root, "classification")
+    return _train_best(spark, root, "classification")[0]
 
 
 def train_best_regressor(spark: SparkSession, root: str) -> DataFrame:
     """8 -> 32 sigmoid -> 1 linear, MSE, AdaBelief 0.01, batch 64, early stopping."""
-    return _train_best(spark, root, "regression")
+    return _train_best(spark, root, "regression")[0]
 
 
 def sharded_training(spark: SparkSession, root: str, shards: int = 4) -> DataFrame:
-    """Both best-model fits with ``shards`` parameter-averaged row shards.
+    """Both best-model fits with ``shards`` parameter-averaged row shards, more on large tables.
 
     Returns per task and split the rows, the loss (BCE or MSE) and the metric
     (accuracy or MAE) of the averaged model, with the shard count.
     """
-    parts = [_train_best(spark, root, task, shards=shards).toDF("split", "rows", "loss", "metric")
-             .select(F.lit(task).alias("task"), "*", F.lit(shards).alias("shards"))
-             for task in ("classification", "regression")]
+    parts = []
+    for task in ("classification", "regression"):
+        report, used = _train_best(spark, root, task, least_shards=shards)
+        parts.append(report.toDF("split", "rows", "loss", "metric")
+                     .select(F.lit(task).alias("task"), "*", F.lit(used).alias("shards")))
     return parts[0].unionByName(parts[1])
 
 

@@ -178,6 +178,18 @@ def test_two_shards_average_what_each_learns_alone(spark):
     np.testing.assert_allclose(np.concatenate([w.ravel() for w in got.weights]), want, rtol=1e-9)
 
 
+def test_large_tables_have_more_shards_not_longer_ones(spark, monkeypatch):
+    x, y = _rows(95, 15)
+    train, val = _df(spark, x, y), _df(spark, x[:9], y[:9], start=1000)
+    monkeypatch.setattr(TR, "SHARD_ROWS", 10)
+    placed = TR.shard_rows(train, val, FEATS, "k")
+    sizes = [r["count"] for r in placed.where("not _val").groupBy(F.spark_partition_id()).count().collect()]
+    assert placed.rdd.getNumPartitions() == 10 and sum(sizes) == 95 and max(sizes) < 25
+    assert TR.shard_rows(train, val, FEATS, "k", 1).rdd.getNumPartitions() == 1
+    monkeypatch.undo()
+    assert TR.shard_rows(train, val, FEATS, "k").rdd.getNumPartitions() == TR.SHARDS
+
+
 def test_no_training_rows_keep_the_start_weights(spark):
     x, y = _rows(5, 9)
     df = _df(spark, x, y)
