@@ -15,8 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Relative rank error of the approximate quantiles is 1 / ACCURACY.
-ACCURACY = 10_000
+#: Relative rank error of the approximate quantiles is 1 / ACCURACY. One task merges a sketch from every
+#: partition, each as large as this number asks for; a coarser one costs at most another pass.
+ACCURACY = 500
 #: Values of one bracket that are fetched.
 FEW = 5_000
 

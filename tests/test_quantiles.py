@@ -34,3 +34,12 @@ def test_quantiles_match_sorted_values(spark, monkeypatch, few):
                 assert q == v[math.floor(at)]
             else:
                 assert q == pytest.approx((math.ceil(at) - at) * v[math.floor(at)] + (at - math.floor(at)) * v[math.ceil(at)], rel=1e-12)
+
+
+def test_sketches_stay_small(spark, monkeypatch):
+    """One task merges the sketches of all partitions, so they are coarse; the result is exact all the same."""
+    asked, sketch = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda c, p, accuracy: asked.append(accuracy) or sketch(c, p, accuracy))
+    data = spark.range(200_001).select((F.col("id") * 7919 % 200_001).cast("double").alias("v"))
+    assert quantiles.exact_quantiles(data, {"v": F.col("v")}, {"v": 200_001}, [0.25, 0.5, 0.75]) == {"v": [50_000.0, 100_000.0, 150_000.0]}
+    assert asked and max(asked) <= 1_000
