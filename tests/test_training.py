@@ -190,6 +190,18 @@ def test_large_tables_have_more_shards_not_longer_ones(spark, monkeypatch):
     assert TR.shard_rows(train, val, FEATS, "k").rdd.getNumPartitions() == TR.SHARDS
 
 
+def test_executors_add_up_what_many_shards_learn(spark, monkeypatch):
+    x, y = _rows(60, 16)
+    train, val = _df(spark, x, y), _df(spark, x[:9], y[:9], start=1000)
+    spec = TR.RunSpec(run=0, sizes=[4, 3, 1], activations=["tanh", "sigmoid"], optimizer="momentum", batch_size=4, epochs=2)
+    got = TR.fit_runs(train, val, FEATS, "k", [spec], shards=9)[0]
+    monkeypatch.setattr(TR, "SUMS", 9)
+    want = TR.fit_runs(train, val, FEATS, "k", [spec], shards=9)[0]
+    np.testing.assert_allclose(got.train_loss + got.val_loss, want.train_loss + want.val_loss, rtol=1e-12)
+    for a, b in zip(got.weights, want.weights):
+        np.testing.assert_allclose(a, b, rtol=1e-12)
+
+
 def test_no_training_rows_keep_the_start_weights(spark):
     x, y = _rows(5, 9)
     df = _df(spark, x, y)
