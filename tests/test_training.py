@@ -194,6 +194,7 @@ def test_executors_add_up_what_many_shards_learn(spark, monkeypatch):
     x, y = _rows(60, 16)
     train, val = _df(spark, x, y), _df(spark, x[:9], y[:9], start=1000)
     spec = TR.RunSpec(run=0, sizes=[4, 3, 1], activations=["tanh", "sigmoid"], optimizer="momentum", batch_size=4, epochs=2)
+    monkeypatch.setattr(TR, "SUMS", 4)
     got = TR.fit_runs(train, val, FEATS, "k", [spec], shards=9)[0]
     monkeypatch.setattr(TR, "SUMS", 9)
     want = TR.fit_runs(train, val, FEATS, "k", [spec], shards=9)[0]
