@@ -190,6 +190,18 @@ def test_large_tables_have_more_shards_not_longer_ones(spark, monkeypatch):
     assert TR.shard_rows(train, val, FEATS, "k").rdd.getNumPartitions() == TR.SHARDS
 
 
+def test_epochs_read_packed_shards(spark):
+    """An epoch takes each shard as a few rows of arrays, so Spark does no work per sample."""
+    x, y = _rows(60, 17)
+    train, val = _df(spark, x, y), _df(spark, x[:9], y[:9], start=1000)
+    packed = TR.pack_shards(TR.shard_rows(train, val, FEATS, "k", 3))
+    rows = packed.collect()
+    assert packed.rdd.getNumPartitions() == 3 and len(rows) == 3
+    found = sorted((k, v, f, t) for r in rows for k, v, f, t in zip(r._key, r._val, r._f0, r._y))
+    assert found == [(i, False, x[i, 0], y[i]) for i in range(60)] + [(1000 + i, True, x[i, 0], y[i]) for i in range(9)]
+    assert all(r._key == sorted(r._key) for r in rows)
+
+
 def test_executors_add_up_what_many_shards_learn(spark, monkeypatch):
     x, y = _rows(60, 16)
     train, val = _df(spark, x, y), _df(spark, x[:9], y[:9], start=1000)
