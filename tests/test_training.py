@@ -320,3 +320,23 @@ def test_best_models_reach_their_quality(spark, sf01):
     assert best["test"]["accuracy"] >= 0.80 and best["test"]["bce"] <= 0.5
     best = {r["split"]: r for r in J.train_best_regressor(spark, sf01).collect()}
     assert best["test"]["mae"] <= 3.0
+
+
+def test_shards_step_side_by_side_as_they_would_alone():
+    """A task trains its shards in one stack; each learns what it learns by itself, however uneven they are."""
+    assert (TR.task_count(6, 8), TR.task_count(55, 8), TR.task_count(340, 12)) == (6, 8, 24)
+    specs = [TR.RunSpec(run=i, sizes=[4, 3, 1], activations=["tanh", "sigmoid"], optimizer=rule, batch_size=4, learning_rate=0.1)
+             for i, rule in enumerate(["sgd", "momentum", "adabelief"])]
+    weights = nn.init_weights([4, 3, 1])
+    stack = TR._stacks([(s, nn.flatten(weights, nn.new_state(s.optimizer, weights)), True) for s in specs])[0]
+    shards = []
+    for i, n in enumerate([23, 16, 16, 3, 0]):
+        x, y = _rows(n + 2, 20 + i)
+        shards.append(TR._Shard(i, x, y.reshape(-1, 1), 2))
+    together, _, batches, losses = TR._train(stack, shards)
+    assert list(batches) == [6, 4, 4, 1, 0]
+    for k, shard in enumerate(shards):
+        alone, _, _, loss = TR._train(stack, [shard])
+        np.testing.assert_allclose(losses[k], loss[0], rtol=1e-12)
+        for a, b in zip(together, alone):
+            np.testing.assert_allclose(a[k], b[0], rtol=1e-12)
