@@ -340,3 +340,28 @@ def test_shards_step_side_by_side_as_they_would_alone():
         np.testing.assert_allclose(losses[k], loss[0], rtol=1e-12)
         for a, b in zip(together, alone):
             np.testing.assert_allclose(a[k], b[0], rtol=1e-12)
+
+
+def test_large_tables_train_in_few_groups(spark):
+    """Each group reads all rows in every epoch, so a table whose shards fill the cores has two, not eight."""
+    cores = spark.sparkContext.defaultParallelism
+    found = [TR.useful_groups(spark.range(n).repartition(n), 8) for n in (2, cores, 16 * cores)]
+    assert found == [min(8, cores), 2, 2]
+
+
+def test_steps_use_their_memory_again():
+    """Later steps and shorter batches give the gradients of each run alone, without new arrays."""
+    sizes, acts = [4, 6, 1, 5, 3, 1], ["relu", "linear", "tanh", "sigmoid", "sigmoid"]
+    rng = np.random.RandomState(5)
+    flat = rng.normal(size=(3, sum(i * o for i, o in zip(sizes, sizes[1:]))))
+    weights, found, buffers = nn.layers(flat, sizes), np.empty_like(flat), nn.Buffers()
+    grads, held = nn.layers(found, sizes), []
+    for rows in (8, 5, 8, 5):
+        x, y = _rows(rows, rows)
+        sums = nn.stacked_gradients(x, y.reshape(-1, 1), weights, acts, "bce", float(rows), grads, buffers)
+        for run in range(3):
+            want, loss = nn.gradients(x, y.reshape(-1, 1), [w[run] for w in weights], acts, "bce", float(rows))
+            np.testing.assert_allclose(found[run], np.concatenate([g.ravel() for g in want]), rtol=1e-10, atol=1e-14)
+            assert sums[run] == pytest.approx(loss, rel=1e-12)
+        held.append(len(buffers))
+    assert held[1] == held[3]
